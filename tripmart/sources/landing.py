@@ -47,37 +47,81 @@ def source_path(root: str | None = None, uri: str | None = None) -> Column:
     return logical_path(F.col("_metadata.file_path"), root, uri)
 
 
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def data_files(spark: SparkSession, folder: str, ext: str) -> list[str]:
+    """Non-empty, non-hidden ``*.ext`` files directly in ``folder``.
+
+    Reads the listing only (file contents are pruned away). The list is file
+    metadata, as Spark's own file index holds on the driver.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", f"*.{ext}")
+        .load(folder)
+        .where((F.col("length") > 0) & file_name("path").rlike(DATA_FILE))
+        .select("path")
+    )
+    try:
+        return sorted(r["path"] for r in listing.collect())
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return []
+        raise
+
+
 def read_landing_parquet(spark: SparkSession, root: str, month: str, uri: str | None = None,
-                         source_col: str = S.SOURCE_FILE) -> DataFrame:
-    """Every ``.parquet`` data file of one month folder, with the files' own schema.
+                         source_col: str = S.SOURCE_FILE) -> DataFrame | None:
+    """Every non-empty ``.parquet`` data file of one month folder, with the files' own schema.
 
-    Other extensions, hidden and marker files and other months contribute
-    nothing. Adds ``source_col`` with each row's file.
+    Zero-byte failed downloads, other extensions, hidden and marker files and
+    other months contribute nothing. Adds ``source_col`` with each row's file.
+    Returns None when the month has no Parquet data file.
     """
-    df = spark.read.option("pathGlobFilter", "*.parquet").parquet(month_dir(root, month))
+    files = data_files(spark, month_dir(root, month), "parquet")
+    if not files:
+        return None
+    df = spark.read.parquet(*files)
     return df.withColumn(source_col, source_path(root, uri))
 
 
-def read_landing_csv(spark: SparkSession, root: str, month: str, schema: T.StructType = S.RAW_SCHEMA,
-                     uri: str | None = None, source_col: str = S.SOURCE_FILE,
-                     enforce_schema: bool = True) -> DataFrame:
-    """Every ``.csv`` file of one month folder, header skipped, bound by position.
+def read_landing_csv_files(spark: SparkSession, paths: list[str] | str, schema: T.StructType = S.RAW_SCHEMA,
+                           root: str | None = None, uri: str | None = None, source_col: str = S.SOURCE_FILE,
+                           enforce_schema: bool = True, glob: str | None = None) -> DataFrame:
+    """CSV trip files, header skipped, fields bound to ``schema`` by position.
 
     Empty lines give no row; unparsable values, empty fields and missing
     trailing fields are null; fields past the schema are ignored. With
     ``enforce_schema=False`` Spark matches header names instead of positions.
     """
-    df = (
+    reader = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("header", True)
         .option("enforceSchema", enforce_schema)
-        .option("pathGlobFilter", "*.csv")
-        .csv(month_dir(root, month))
     )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    df = reader.csv(paths)
     return df.withColumn(source_col, source_path(root, uri))
 
 
+def read_landing_csv(spark: SparkSession, root: str, month: str, schema: T.StructType = S.RAW_SCHEMA,
+                     uri: str | None = None, source_col: str = S.SOURCE_FILE,
+                     enforce_schema: bool = True) -> DataFrame:
+    """Every ``.csv`` file of one month folder, read as :func:`read_landing_csv_files` does."""
+    return read_landing_csv_files(spark, month_dir(root, month), schema, root, uri, source_col, enforce_schema,
+                                  glob="*.csv")
+
+
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """A quoted CSV with a header, every column as text, empty fields null."""
     return spark.read.option("header", True).option("inferSchema", False).option("multiLine", False).csv(path)

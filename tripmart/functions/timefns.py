@@ -20,15 +20,20 @@ def event_date(ts: Column | str) -> Column:
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero, as a long.
 
-    59 seconds give 0, 119 seconds give 1 and -90 seconds give -1.
+    59 seconds give 0, 119 seconds give 1 and -90 seconds give -1. The difference
+    of two wall-clock timestamps is an interval that involves no time zone, so a
+    daylight-saving change never adds or removes an hour.
     """
-    return F.timestamp_diff("MINUTE", F.col(start) if isinstance(start, str) else start,
-                            F.col(end) if isinstance(end, str) else end)
+    iv = (F.col(end) if isinstance(end, str) else end) - (F.col(start) if isinstance(start, str) else start)
+    days = F.extract(F.lit("DAY"), iv).cast("long")
+    hours = F.extract(F.lit("HOUR"), iv).cast("long")
+    minutes = F.extract(F.lit("MINUTE"), iv).cast("long")
+    return days * 1440 + hours * 60 + minutes
 
 
 def month_label(ts: Column | str) -> Column:
-    """``YYYY-MM`` of a timestamp or date."""
-    return F.date_format(ts, "yyyy-MM")
+    """``YYYY-MM`` of a timestamp or date, taken from its calendar date."""
+    return F.date_format(F.to_date(ts), "yyyy-MM")
 
 
 def parse_month(month: str) -> dt.date:

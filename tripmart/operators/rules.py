@@ -65,11 +65,15 @@ def cleaning_rules(month: str | None = None) -> list[Rule]:
 
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows that pass every rule, as one filter Catalyst can push and merge."""
-    cond = F.lit(True)
+    """Rows that pass every rule, as one filter Catalyst can push and merge.
+
+    A filter drops rows whose predicate is null, so the bare predicates are used:
+    plain comparisons reach the Parquet scan as pushed filters.
+    """
+    cond = None
     for r in rules:
-        cond = cond & r.passes
-    return df.where(cond)
+        cond = r.keep if cond is None else cond & r.keep
+    return df if cond is None else df.where(cond)
 
 
 def first_failure(rules: Sequence[Rule]) -> Column:

@@ -42,8 +42,12 @@ def zone_metrics(silver: DataFrame, lookup: DataFrame, period: Period = Period()
 
 
 def publish(gold: DataFrame, table: str) -> None:
-    """Replace the gold days present in ``gold``; days without rows keep their files."""
-    replace_partitions(gold, table, S.EVENT_DATE)
+    """Replace the gold days present in ``gold``; days without rows keep their files.
+
+    Gold holds one row per day (and zone), so gathering each day into one task
+    before the write costs a tiny shuffle and leaves one file per day folder.
+    """
+    replace_partitions(gold.repartition(S.EVENT_DATE), table, S.EVENT_DATE)
 
 
 def read_gold_daily(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 # Decimal places kept from each input value before it is accumulated.
 ACCUMULATOR_SCALE = 6
-# Integer digits each input may hold; larger finite values overflow and raise.
-ACCUMULATOR_DIGITS = 22
+_UNITS = 10**ACCUMULATOR_SCALE
 
 # Rank accuracy of approximate percentiles: rank error at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
@@ -32,22 +31,35 @@ def _non_finite(x: Column) -> Column:
     return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
 
 
-def _accumulator(x: Column) -> Column:
-    return x.try_cast(f"decimal({ACCUMULATOR_DIGITS + ACCUMULATOR_SCALE},{ACCUMULATOR_SCALE})")
-
-
 def _special_sum(x: Column) -> Column:
     """Sum of the non-finite inputs only: NaN, +/-inf, or null when there are none."""
     return F.sum(F.when(_non_finite(x), x))
 
 
+def _exact_total(x: Column) -> tuple[Column, Column]:
+    """(exact sum as decimal, count) of the finite values of ``x``.
+
+    Each value is split into its integer part and its fraction in millionths;
+    both are summed as longs, which is exact and stays on Spark's fast
+    fixed-width aggregation path. Only the per-group result becomes a decimal.
+    """
+    finite = F.when(~_non_finite(x), x)
+    whole = F.floor(finite)
+    frac = F.round((finite - whole) * F.lit(float(_UNITS))).cast("long")
+    total = F.sum(whole).cast("decimal(38,0)") + (
+        F.sum(frac).cast(f"decimal(38,{ACCUMULATOR_SCALE})") / F.lit(_UNITS)
+    ).cast(f"decimal(38,{ACCUMULATOR_SCALE})")
+    return total.cast(f"decimal(38,{ACCUMULATOR_SCALE})"), F.count(finite)
+
+
 def exact_sum(c: Column | str, places: int) -> Column:
     """Aggregate: sum rounded half away from zero to ``places``; nulls skipped.
 
     An all-null group gives null.
     """
     x = _as_double(c)
-    exact = F.round(F.sum(_accumulator(x)), places).cast("double")
+    total, _ = _exact_total(x)
+    exact = F.round(total, places).cast("double")
     special = _special_sum(x)
     return F.when(special.isNotNull(), special).otherwise(exact)
 
@@ -60,9 +72,7 @@ def exact_mean(c: Column | str, places: int) -> Column:
     rounding can push a value across a tie.
     """
     x = _as_double(c)
-    d = _accumulator(x)
-    s = F.sum(d)
-    n = F.count(d)
+    s, n = _exact_total(x)
     unit = 10**places
     num = F.abs(s) * F.lit(2 * unit) + n
     den = n * F.lit(2)

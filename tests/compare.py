@@ -46,3 +46,9 @@ def assert_same_rows(actual, expected, label: str = "") -> None:
     assert len(a) == len(e), f"{label}: {len(a)} rows, expected {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
         assert x == y, f"{label}: row {i} differs\n  got      {x}\n  expected {y}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

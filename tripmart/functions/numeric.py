@@ -84,14 +84,23 @@ def exact_mean(c: Column | str, places: int) -> Column:
 
 
 def percentiles(
-    c: Column | str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY
+    c: Column | str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY, nan_high: bool = True
 ) -> Column:
     """Aggregate: array of observed-value percentiles (never interpolated).
 
     The rank of each answer is within ``n / accuracy`` of the exact one; one
-    sketch per group serves every probability.
+    sketch per group serves every probability. With ``nan_high`` (for floating
+    columns) NaN ranks above every number: the sketch sees it as +infinity and
+    an answer of +infinity is reported as NaN when the group held a NaN and no
+    real +infinity.
     """
-    return F.percentile_approx(c, list(probs), accuracy)
+    x = F.col(c) if isinstance(c, str) else c
+    if not nan_high:
+        return F.percentile_approx(x, list(probs), accuracy)
+    inf = F.lit(float("inf"))
+    sketch = F.percentile_approx(F.when(F.isnan(x), inf).otherwise(x), list(probs), accuracy)
+    nan_is_top = (F.count_if(F.isnan(x)) > 0) & (F.count_if(x == inf) == 0)
+    return F.transform(sketch, lambda v: F.when(nan_is_top & (v == inf), F.lit(float("nan"))).otherwise(v))
 
 
 def ratio(num: Column | str, den: Column | str, places: int) -> Column:

@@ -93,7 +93,7 @@ def summarise(df: DataFrame, keys: Sequence[str], ms: Sequence[Measure] = TRIP_M
 def profile(df: DataFrame, duration: str = S.DURATION, rate: str = S.FARE_PER_MILE,
             accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One global row: exact min and max duration, approximate duration and rate percentiles."""
-    d = percentiles(duration, [0.5, 0.99], accuracy)
+    d = percentiles(duration, [0.5, 0.99], accuracy, nan_high=False)
     r = percentiles(rate, [0.5, 0.99], accuracy)
     agg = df.agg(
         F.min(duration).alias("min_duration"),

@@ -11,6 +11,7 @@ landing area is mounted somewhere other than where the load log recorded it,
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,19 +64,19 @@ def data_files(spark: SparkSession, folder: str, ext: str) -> list[str]:
     Reads the listing only (file contents are pruned away). The list is file
     metadata, as Spark's own file index holds on the driver.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*.{ext}")
-        .load(folder)
-        .where((F.col("length") > 0) & file_name("path").rlike(DATA_FILE))
-        .select("path")
-    )
     try:
-        return sorted(r["path"] for r in listing.collect())
-    except Exception as e:
+        listing = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", f"*.{ext}")
+            .load(folder)
+            .where((F.col("length") > 0) & file_name("path").rlike(DATA_FILE))
+            .select("path")
+        )
+    except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             return []
         raise
+    return sorted(r["path"] for r in listing.collect())
 
 
 def read_landing_parquet(spark: SparkSession, root: str, month: str, uri: str | None = None,

@@ -67,6 +67,35 @@ def repeated_loads(loads: DataFrame, file_col: str = S.SOURCE_FILE) -> DataFrame
     return agg.where(F.col("loads") > 1)
 
 
+def load_reconciliation(loads: DataFrame, delivered: DataFrame, file_col: str = S.SOURCE_FILE) -> DataFrame:
+    """Each logged load beside the row count of the file it names.
+
+    ``delivered`` holds the delivered rows with their file; it is reduced to one
+    count per file (partial aggregation first, so one huge file is no hot spot)
+    before meeting the load log. ``consistent`` is false for a partial or
+    padded load, or a file no longer delivered.
+    """
+    per_file = delivered.groupBy(file_col).agg(F.count(F.lit(1)).alias("delivered_rows"))
+    out = loads.join(per_file, file_col, "left").select(
+        file_col, S.INGEST_MONTH, "load_id", "loaded_at", F.col("row_count").alias("logged_rows"),
+        F.coalesce("delivered_rows", F.lit(0)).alias("delivered_rows"),
+    )
+    return out.withColumn("consistent", F.col("logged_rows") == F.col("delivered_rows"))
+
+
+def repeated_rows(df: DataFrame, by: str = S.INGEST_MONTH) -> DataFrame:
+    """Per ``by`` value: row groups that occur more than once and their extra copies.
+
+    Rows compare on every column (NaN equals NaN, null equals null). The exact
+    copies of a row are counted map-side first, so a group of millions of
+    copies moves as one partial count per task.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return copies.groupBy(by).agg(
+        F.count(F.lit(1)).alias("repeated_rows"), F.sum(F.col("_n") - 1).alias("extra_copies")
+    )
+
+
 def reconcile_counts(silver: DataFrame, daily: DataFrame, zone: DataFrame, day: str = S.EVENT_DATE) -> DataFrame:
     """Per day: silver rows, the daily gold count and the summed zone gold counts.
 

@@ -298,6 +298,19 @@ def reconcile_gold_counts(spark: SparkSession, root: str) -> DataFrame:
     return audits.reconcile_counts(s, gold_plan.daily_metrics(s), gold_plan.zone_metrics(s, lookup(spark, root)))
 
 
+def load_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged bronze load beside the row count of the file it names."""
+    files = tables.trip_records(spark, root).select(S.SOURCE_FILE).unionByName(
+        tables.legacy_trip_records(spark, root).select(S.SOURCE_FILE)
+    )
+    return audits.load_reconciliation(tables.bronze_loads(spark, root), files)
+
+
+def silver_repeated_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery month, silver rows repeated exactly and their extra copies."""
+    return audits.repeated_rows(silver(spark, root))
+
+
 def bronze_duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
     """Landing files appended to bronze more than once."""
     return audits.repeated_loads(tables.bronze_loads(spark, root))

@@ -124,8 +124,18 @@ def read_landing_csv(spark: SparkSession, root: str, month: str, schema: T.Struc
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A quoted CSV with a header, every column as text, empty fields null."""
-    return spark.read.option("header", True).option("inferSchema", False).option("multiLine", False).csv(path)
+    """A quoted CSV with a header, every column as text, empty fields null.
+
+    Values are kept byte for byte, surrounding spaces included.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def list_files(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:

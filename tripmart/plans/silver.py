@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart import schema as S
 from tripmart.operators.derive import with_trip_measures
+from tripmart.operators.periods import Period
 from tripmart.operators.rules import apply_rules, cleaning_rules
 from tripmart.plans.layout import SILVER_TABLE_SCHEMA, Layout
 from tripmart.sources.storage import read_partition, read_table, replace_partitions
@@ -30,12 +31,14 @@ def clean(bronze: DataFrame, month: str | None = None) -> DataFrame:
 def run_silver(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
     """Rebuild silver's days from bronze month ``month``; other days are untouched.
 
-    Returns the silver rows of that month's days, read back.
+    Returns the silver rows of that month's days, read back. The month guard
+    puts every row of bronze month ``month`` on a day of that month, so the
+    read-back prunes silver to those day partitions.
     """
     bronze = read_partition(spark, layout.bronze, S.INGEST_MONTH, month, S.BRONZE_SCHEMA)
     cleaned = clean(bronze, month).select(*[f.name for f in SILVER_TABLE_SCHEMA.fields])
     replace_partitions(cleaned, layout.silver, S.EVENT_DATE)
-    return read_silver(spark, layout).where(F.col(S.INGEST_MONTH) == month)
+    return read_silver(spark, layout).where(Period(month=month).predicate())
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:

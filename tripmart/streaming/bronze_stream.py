@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import schema as S
 from tripmart.operators.conform import conform, with_lineage
-from tripmart.plans.bronze import loaded_files, run_start
+from tripmart.plans.bronze import candidate_months, loaded_files, run_start
 from tripmart.plans.layout import Layout
 from tripmart.sources.landing import (
     BINARY_FILE_SCHEMA,
@@ -53,7 +53,8 @@ def ingest_batch(spark: SparkSession, layout: Layout, offered: DataFrame, root:
     at = run_start()
     listing = offered.select(logical_path(F.col("path"), root, uri).alias("file_path"),
                              F.col("length").alias("size_bytes"), F.col("path").alias("_physical"))
-    pending = pending_files(listing, loaded_files(spark, layout, log))
+    offered_months = candidate_months(listing)
+    pending = pending_files(listing, loaded_files(spark, layout, log, offered_months))
     rows = pending.join(listing.select("file_path", "_physical"), "file_path").collect()
     if not rows:
         return 0
@@ -71,7 +72,9 @@ def ingest_batch(spark: SparkSession, layout: Layout, offered: DataFrame, root:
     month = F.regexp_extract("_file", MONTH_IN_PATH, 1)
     stamped = with_lineage(body, month, system, at, source="_file").select(*S.BRONZE_COLUMNS)
     append_partitions(stamped, layout.bronze, S.INGEST_MONTH)
-    appended = read_table(spark, layout.bronze, S.BRONZE_SCHEMA).where(F.col(S.INGESTED_AT) == F.lit(at).cast("timestamp"))
+    appended = read_table(spark, layout.bronze, S.BRONZE_SCHEMA).where(
+        F.col(S.INGEST_MONTH).isin(offered_months) & (F.col(S.INGESTED_AT) == F.lit(at).cast("timestamp"))
+    )
     record = appended.groupBy(F.col(S.LINEAGE_FILE).alias("source_file"), S.INGEST_MONTH).agg(
         F.count(F.lit(1)).alias("row_count")
     )

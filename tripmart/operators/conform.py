@@ -1,4 +1,4 @@
-"""Schema contracts: conform drifted deliveries, stamp lineage, require columns."""
+"""Schema rules: conform drifted deliveries, stamp lineage, require columns."""
 
 from __future__ import annotations
 

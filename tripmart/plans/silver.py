@@ -28,15 +28,22 @@ def clean(bronze: DataFrame, month: str | None = None) -> DataFrame:
     return with_trip_measures(apply_rules(df, cleaning_rules(month)))
 
 
-def run_silver(spark: SparkSession, layout: Layout, month: str) -> DataFrame:
+def run_silver(spark: SparkSession, layout: Layout, month: str, rebalance: bool = False) -> DataFrame:
     """Rebuild silver's days from bronze month ``month``; other days are untouched.
 
     Returns the silver rows of that month's days, read back. The month guard
     puts every row of bronze month ``month`` on a day of that month, so the
     read-back prunes silver to those day partitions.
+
+    By default nothing shuffles and each scan task writes one file per day it
+    holds. With ``rebalance`` the rows are first rebalanced by day under
+    adaptive execution, which splits big days and merges small ones into
+    files of the advisory partition size, at the cost of one shuffle.
     """
     bronze = read_partition(spark, layout.bronze, S.INGEST_MONTH, month, S.BRONZE_SCHEMA)
     cleaned = clean(bronze, month).select(*[f.name for f in SILVER_TABLE_SCHEMA.fields])
+    if rebalance:
+        cleaned = cleaned.hint("rebalance", S.EVENT_DATE)
     replace_partitions(cleaned, layout.silver, S.EVENT_DATE)
     return read_silver(spark, layout).where(Period(month=month).predicate())
 

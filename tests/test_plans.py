@@ -27,8 +27,8 @@ def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, sf0001, name):
 def test_zone_gold_broadcasts_the_lookup_and_prunes_columns(spark, sf0001):
     plan = plan_text(catalog.group_by_day_zone(spark, sf0001))
     assert len(re.findall(r"\(\d+\) BroadcastHashJoin", plan)) == 1 and "SortMergeJoin" not in plan
-    scan = plan.split("Scan parquet")[1]
-    read_schema = scan.split("ReadSchema: ")[1].split("\n")[0]
+    schemas = re.findall(r"ReadSchema: (.*)", plan)
+    read_schema = next(s for s in schemas if "tpep_pickup_datetime" in s)
     assert "VendorID" not in read_schema and "airport_fee" not in read_schema and "fare_amount" in read_schema
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tripmart import schema as S
 from tripmart.functions.parsing import parse_int_key
 
-# Largest lookup, in rows, that the join ships to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup, in rows, that the join ships to every executor: at about 60
+# bytes a row (an int key and three short labels) this stays near 6 MB.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def prepare_dimension(df: DataFrame, key: str = S.ZONE_KEY, labels: Sequence[str] = tuple(S.ZONE_LABELS),

@@ -46,8 +46,11 @@ def publish(gold: DataFrame, table: str) -> None:
 
     Gold holds one row per day (and zone), so gathering each day into one task
     before the write costs a tiny shuffle and leaves one file per day folder.
+    The partition count is explicit so adaptive execution does not merge all
+    days into one task that would then write every folder in turn.
     """
-    replace_partitions(gold.repartition(S.EVENT_DATE), table, S.EVENT_DATE)
+    tasks = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    replace_partitions(gold.repartition(tasks, S.EVENT_DATE), table, S.EVENT_DATE)
 
 
 def read_gold_daily(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -278,9 +278,9 @@ def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write every rejected raw trip with its reason to a quarantine table; returns it."""
     mart = _mart(spark)
     rejected = audits.quarantine(tables.trip_records(spark, root))
-    cols = S.RAW_COLUMNS + [S.INGEST_MONTH, S.SOURCE_FILE, "reject_reason"]
-    append_partitions(rejected.select(*cols), mart.quarantine, S.INGEST_MONTH)
-    return spark.read.schema(rejected.select(*cols).schema).parquet(mart.quarantine).select(*cols)
+    out = rejected.select(*S.RAW_COLUMNS, S.INGEST_MONTH, S.SOURCE_FILE, "reject_reason")
+    append_partitions(out, mart.quarantine, S.INGEST_MONTH)
+    return read_table(spark, mart.quarantine, out.schema).select(*out.columns)
 
 
 def stray_month_rows(spark: SparkSession, root: str) -> DataFrame:

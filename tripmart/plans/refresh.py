@@ -36,15 +36,17 @@ def record_gate(spark: SparkSession, layout: Layout, silver_month: DataFrame, mo
 
 def refresh_month(spark: SparkSession, layout: Layout, month: str, raw: DataFrame, listing: DataFrame,
                   lookup: DataFrame, log: DataFrame | None = None, system: str = S.SOURCE_SYSTEM,
-                  at: dt.datetime | None = None, require_gate: bool = False) -> DataFrame:
+                  at: dt.datetime | None = None, require_gate: bool = False,
+                  rebalance_silver: bool = False) -> DataFrame:
     """Take month ``month`` from landing to gold; returns its per-zone gold rows.
 
     ``raw`` holds the delivered rows of the landing files with their file in
     ``source_file``; only Parquet deliveries are loaded. With ``require_gate``
-    a failed quality rule stops the run before gold is rebuilt.
+    a failed quality rule stops the run before gold is rebuilt; with
+    ``rebalance_silver`` silver is written in files of the advisory size.
     """
     ingest(spark, layout, raw, listing, log, month=month, file_format="parquet", system=system, at=at or run_start())
-    silver_month = run_silver(spark, layout, month)
+    silver_month = run_silver(spark, layout, month, rebalance=rebalance_silver)
     results = record_gate(spark, layout, silver_month, month)
     if require_gate:
         failed = [r["rule"] for r in results.where(~F.col("passed")).select("rule").collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -12,7 +13,7 @@ from tripmart.operators.conform import conform
 from tripmart.operators.dimensions import zone_lookup
 from tripmart.plans.gold import read_gold_daily, read_gold_zone
 from tripmart.plans.layout import QUALITY_SCHEMA, Layout
-from tripmart.plans.refresh import backfill, refresh_month
+from tripmart.plans.refresh import QualityGateFailed, backfill, refresh_month
 from tripmart.plans.silver import read_silver
 from tripmart.sources import storage
 
@@ -87,3 +88,23 @@ def test_backfill_equals_refreshes_and_survives_restart(spark, tmp_path):
     again = backfill(spark, twice, raw, listing, zones).collect()
     assert_same_rows(again, full, "backfill after a partial run")
     assert sum(r.trip_count for r in full) == 11
+
+
+def test_failed_gate_stops_before_gold(spark, tmp_path):
+    raw, listing, zones = _inputs(spark)
+    nan_row = raw.where(F.col(S.SOURCE_FILE).contains("2024-02")).limit(1).withColumn(S.DISTANCE, F.lit(float("nan")))
+    layout = Layout(str(tmp_path / "mart"))
+    with pytest.raises(QualityGateFailed, match="nonpositive_distance"):
+        refresh_month(spark, layout, "2024-02", raw.unionByName(nan_row), listing, zones, require_gate=True)
+    assert read_gold_daily(spark, layout).count() == 0
+    gate = storage.read_table(spark, layout.quality, QUALITY_SCHEMA).where("rule = 'nonpositive_distance'").first()
+    assert gate.violations == 1 and gate.passed is False
+
+
+def test_rebalanced_silver_holds_the_same_rows(spark, tmp_path):
+    raw, listing, zones = _inputs(spark)
+    plain, balanced = Layout(str(tmp_path / "plain")), Layout(str(tmp_path / "balanced"))
+    refresh_month(spark, plain, "2024-02", raw, listing, zones)
+    refresh_month(spark, balanced, "2024-02", raw, listing, zones, rebalance_silver=True)
+    assert_same_rows(read_silver(spark, balanced).drop(S.INGESTED_AT).collect(),
+                     read_silver(spark, plain).drop(S.INGESTED_AT).collect(), "silver")

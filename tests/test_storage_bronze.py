@@ -120,3 +120,23 @@ def test_repair_keeps_latest_load_per_file(spark, tmp_path):
     counts = {r[S.LINEAGE_FILE]: r["count"] for r in repaired.groupBy(S.LINEAGE_FILE).count().collect()}
     assert counts == {"a": 2, "b": 2}
     assert repair_reloads(spark, layout).count() == 4
+
+
+def test_read_landing_conformed_mixes_schemas_in_one_month(spark, tmp_path):
+    """An older file (long ids, double counts, Airport_fee) beside a standard one, made up for the test."""
+    folder = tmp_path / "landing" / "ingest_month=2024-01"
+    folder.mkdir(parents=True)
+    legacy = spark.createDataFrame([(2, T(2024, 1, 3, 9), 2.0, 7, 1.25)],
+                                   "VendorID long, tpep_pickup_datetime timestamp_ntz, passenger_count double, "
+                                   "PULocationID long, Airport_fee double")
+    for name, df in [("old.parquet", legacy), ("new.parquet", spark.createDataFrame([_trip(T(2024, 1, 4, 9))], S.RAW_SCHEMA))]:
+        stage = tmp_path / f"stage-{name}"
+        df.coalesce(1).write.parquet(str(stage))
+        part = next(p for p in os.listdir(stage) if p.startswith("part-") and p.endswith(".parquet"))
+        os.rename(stage / part, folder / name)
+    got = landing.read_landing_conformed(spark, str(tmp_path / "landing"), "2024-01")
+    assert [f.dataType for f in got.schema.fields[:19]] == [f.dataType for f in S.RAW_SCHEMA.fields]
+    rows = {r[S.SOURCE_FILE].rsplit("/", 1)[1]: r for r in got.collect()}
+    assert rows["old.parquet"].passenger_count == 2 and rows["old.parquet"].airport_fee == 1.25
+    assert rows["old.parquet"].PULocationID == 7 and rows["old.parquet"].trip_distance is None
+    assert rows["new.parquet"].trip_distance == 1.0

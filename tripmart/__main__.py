@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripmart import schema as S
-from tripmart.operators.conform import conform
 from tripmart.operators.dimensions import zone_lookup
 from tripmart.operators.periods import Period
 from tripmart.plans import bronze, gold, refresh, silver
@@ -62,11 +61,9 @@ def _raw(spark: SparkSession, root: str, months: Sequence[str], uri: str | None)
     """Conformed rows of the Parquet deliveries of ``months``, each with its file."""
     out = None
     for m in months:
-        df = landing.read_landing_parquet(spark, root, m, uri=uri)
-        if df is None:
-            continue
-        df = conform(df, S.RAW_SCHEMA, keep=[S.SOURCE_FILE])
-        out = df if out is None else out.unionByName(df)
+        df = landing.read_landing_conformed(spark, root, m, uri=uri)
+        if df is not None:
+            out = df if out is None else out.unionByName(df)
     if out is None:
         out = spark.createDataFrame([], T.StructType(S.RAW_SCHEMA.fields + [T.StructField(S.SOURCE_FILE, T.StringType())]))
     return out

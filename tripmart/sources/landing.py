@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tripmart import schema as S
 from tripmart.functions.parsing import CSV_OPTIONS
+from tripmart.operators.conform import conform
 
 DATA_FILE = r"^[^._/][^/]*\.(parquet|csv)$"
 MONTH_IN_PATH = r"ingest_month=(\d{4}-\d{2})"
@@ -94,6 +95,32 @@ def read_landing_parquet(spark: SparkSession, root: str, month: str, uri: str |
     return df.withColumn(source_col, source_path(root, uri))
 
 
+def read_landing_conformed(spark: SparkSession, root: str, month: str, target: T.StructType = S.RAW_SCHEMA,
+                           uri: str | None = None, source_col: str = S.SOURCE_FILE) -> DataFrame | None:
+    """Every non-empty Parquet file of one month, each conformed by name to ``target``.
+
+    Files whose schemas merge (same types, columns possibly missing) are read
+    as one relation; Spark merges their footers in one parallel job. When the
+    types conflict, as between an older delivery with long ids and a newer one,
+    each file is read with its own schema and conformed before the union.
+    Returns None when the month has no Parquet data file.
+    """
+    files = data_files(spark, month_dir(root, month), "parquet")
+    if not files:
+        return None
+    try:
+        parts = [spark.read.option("mergeSchema", True).parquet(*files)]
+    except Exception as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+        parts = [spark.read.parquet(f) for f in files]
+    out = None
+    for df in parts:
+        df = conform(df.withColumn(source_col, source_path(root, uri)), target, keep=[source_col])
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
 def read_landing_csv_files(spark: SparkSession, paths: list[str] | str, schema: T.StructType = S.RAW_SCHEMA,
                            root: str | None = None, uri: str | None = None, source_col: str = S.SOURCE_FILE,
                            enforce_schema: bool = True, glob: str | None = None) -> DataFrame:

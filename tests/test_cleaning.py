@@ -16,6 +16,7 @@ from tripmart.plans.silver import clean
 T = dt.datetime
 NAN = float("nan")
 
+# Made-up trips, one per edge case:
 # (case, pickup, dropoff, distance, fare, expected (date, minutes, rate) or the first failed rule)
 EDGE_ROWS = [
     ("ordinary", T(2024, 1, 10, 10, 0), T(2024, 1, 10, 10, 12, 30), 3.0, 10.0, (dt.date(2024, 1, 10), 12, 3.333)),

@@ -18,6 +18,7 @@ from tripmart.sources import storage
 
 
 def _deliver(spark, tmp_path, month, name, n):
+    """Land one Parquet file of made-up trips for the test."""
     y, m = int(month[:4]), int(month[5:])
     rows = []
     for i in range(n):

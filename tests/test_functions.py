@@ -98,6 +98,7 @@ def test_parse_int_key(spark):
 
 
 def test_parse_csv_line_by_position(spark):
+    # Made-up CSV lines in the delivery layout, several deliberately malformed.
     good = "2,2024-03-05 20:26:23,2024-03-05 20:37:03,1,2.73,1,N,126,44,1,14.92,0.0,0.5,0.0,0.0,1.0,18.92,2.5,0.0"
     lines = [
         good,

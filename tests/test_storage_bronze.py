@@ -43,6 +43,7 @@ def test_read_table_never_written_is_empty(spark, tmp_path):
 
 
 def _trip(pickup, dist=1.0, fare=5.0):
+    """One made-up trip row in the raw layout."""
     return (2, pickup, pickup + dt.timedelta(minutes=5), 1, dist, 1, "N", 1, 2, 1, fare, 0.0, 0.5, 0.0, 0.0, 1.0,
             fare + 1.5, 2.5, 0.0)
 

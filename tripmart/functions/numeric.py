@@ -2,9 +2,10 @@
 
 Floating-point sums depend on row order, so a double sum rounded to cents can
 land on either side of a tie depending on how Spark split the input. The
-aggregates here accumulate finite values as decimals (exact for values with up
-to ``ACCUMULATOR_SCALE`` decimal places), round half away from zero on the exact
-result and only then return a double. Non-finite inputs keep IEEE meaning: any
+aggregates here accumulate finite values exactly, as two long sums (integer part
+and millionths; exact for values with up to ``ACCUMULATOR_SCALE`` decimal
+places), round half away from zero on the exact result and only then return a
+double. Non-finite inputs keep IEEE meaning: any
 NaN makes the result NaN, infinities propagate.
 """
 

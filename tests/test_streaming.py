@@ -95,11 +95,11 @@ def test_bronze_stream_loads_each_file_once(spark, tmp_path):
         layers.run_to_end(q)
 
     run()
-    deliver("2024-02", "c.parquet")
+    deliver("2024-02", "c d.parquet")
     run()
     run()
     bronze = storage.read_table(spark, layout.bronze, S.BRONZE_SCHEMA)
     per_file = {r[S.LINEAGE_FILE].rsplit("/", 1)[1]: r["count"] for r in bronze.groupBy(S.LINEAGE_FILE).count().collect()}
-    assert per_file == {"b.parquet": 14, "c.parquet": 14}
+    assert per_file == {"b.parquet": 14, "c%20d.parquet": 14}
     months = {r[S.INGEST_MONTH] for r in bronze.select(S.INGEST_MONTH).distinct().collect()}
     assert months == {"2024-01", "2024-02"}

@@ -46,12 +46,15 @@ def _conformed_parquet(spark: SparkSession, physical: list[str], root: str, uri:
 
 def ingest_batch(spark: SparkSession, layout: Layout, offered: DataFrame, root: str, uri: str | None,
                  log: DataFrame | None, system: str) -> int:
-    """Append the pending files among ``offered`` (path, size); returns files loaded.
+    """Append the pending files among ``offered``; returns the number of files loaded.
 
-    Only the offered file list, bounded by the trigger size, reaches the driver.
+    ``offered`` holds each file's physical ``path``, its ``file_path`` as
+    ``_metadata.file_path`` spells it (the spelling lineage records, so a name
+    with spaces compares equal) and its ``length``. Only the offered file list,
+    bounded by the trigger size, reaches the driver.
     """
     at = run_start()
-    listing = offered.select(logical_path(F.col("path"), root, uri).alias("file_path"),
+    listing = offered.select(logical_path(F.col("file_path"), root, uri).alias("file_path"),
                              F.col("length").alias("size_bytes"), F.col("path").alias("_physical"))
     offered_months = candidate_months(listing)
     pending = pending_files(listing, loaded_files(spark, layout, log, offered_months))
@@ -102,7 +105,7 @@ def start_bronze_stream(spark: SparkSession, landing_root: str, layout: Layout,
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(landing_root)
-        .select("path", "length")
+        .select("path", F.col("_metadata.file_path").alias("file_path"), "length")
         .where(file_name("path").rlike(DATA_FILE))
     )
 

@@ -141,3 +141,10 @@ def test_read_landing_conformed_mixes_schemas_in_one_month(spark, tmp_path):
     assert rows["old.parquet"].passenger_count == 2 and rows["old.parquet"].airport_fee == 1.25
     assert rows["old.parquet"].PULocationID == 7 and rows["old.parquet"].trip_distance is None
     assert rows["new.parquet"].trip_distance == 1.0
+
+
+def test_logical_path_spellings(spark):
+    df = spark.createDataFrame([("file:/mnt/land/ingest_month=2024-01/a.parquet",), ("s3a://other/b.parquet",)], "p string")
+    for root in ["/mnt/land", "/mnt/land/", "file:///mnt/land", "file:/mnt/land"]:
+        got = [r.x for r in df.select(landing.logical_path(F.col("p"), root, "file:/data/landing/trips").alias("x")).collect()]
+        assert got == ["file:/data/landing/trips/ingest_month=2024-01/a.parquet", "s3a://other/b.parquet"], root

@@ -34,11 +34,17 @@ def file_name(path: Column | str) -> Column:
 
 
 def logical_path(physical: Column, root: str | None, uri: str | None) -> Column:
-    """Rewrite a physical file path under ``root`` to the same path under ``uri``."""
+    """Rewrite a physical file path under ``root`` to the same path under ``uri``.
+
+    ``root`` is an absolute path or URI; local roots are compared in the
+    ``file:/...`` spelling Spark uses for file paths.
+    """
     if not uri or not root:
         return physical
     qualified = root.rstrip("/")
-    if qualified.startswith("/"):
+    if qualified.startswith("file://"):
+        qualified = "file:" + qualified[len("file://"):]
+    elif qualified.startswith("/"):
         qualified = "file:" + qualified
     return F.when(physical.startswith(qualified), F.concat(F.lit(uri.rstrip("/")),
                   F.substring(physical, len(qualified) + 1, 1 << 30))).otherwise(physical)

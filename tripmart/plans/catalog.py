@@ -176,6 +176,15 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     return metrics.profile(silver(spark, root))
 
 
+def gold_daily_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """All ten trip measures per day and pickup borough, computed from silver.
+
+    Percentiles do not roll up from the zone table, so the borough grain reads
+    silver itself; unmatched pickups fall under UNKNOWN.
+    """
+    return metrics.summarise(labelled_silver(spark, root), [S.EVENT_DATE, "pu_borough"])
+
+
 def latest_trips(spark: SparkSession, root: str) -> DataFrame:
     """The ten most recent silver trips; every shown column breaks ties, descending."""
     cols = [S.PICKUP, S.DROPOFF, S.DURATION, S.DISTANCE, S.FARE, S.FARE_PER_MILE, S.EVENT_DATE, S.INGEST_MONTH]

@@ -126,3 +126,14 @@ def test_require_columns_lists_missing_sorted(spark):
         require_columns(df)
     ok = spark.createDataFrame([tuple([None] * 9)], ", ".join(f"{c} string" for c in S.ZONE_GOLD_INPUTS))
     assert require_columns(ok.withColumn("extra", F.lit(1))).columns == S.ZONE_GOLD_INPUTS
+
+
+def test_broadcast_bound_counts_rows_and_bytes(spark, zones):
+    lookup = dimensions.zone_lookup(zones)
+    rows, size = dimensions.broadcast_size(lookup)
+    assert rows == 7 and size > 7 * 20
+    assert "BroadcastHashJoin" in plan_text(spark.range(3).join(dimensions.checked_broadcast(lookup), F.col("id") == F.col("LocationID")))
+    wide = dimensions.checked_broadcast(lookup, max_bytes=size - 1)
+    trips = spark.createDataFrame([(1,), (3,)], "PULocationID int")
+    assert dimensions.enrich(trips, lookup, max_broadcast_rows=0).count() == 2
+    assert wide.count() == 7

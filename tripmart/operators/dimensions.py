@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tripmart import schema as S
 from tripmart.functions.parsing import parse_int_key
 
-# Largest lookup, in rows, that the join ships to every executor: at about 60
-# bytes a row (an int key and three short labels) this stays near 6 MB.
+# Largest side, in rows and in approximate bytes, that a join ships to every
+# executor; beyond either bound the join shuffles instead.
 BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def prepare_dimension(df: DataFrame, key: str = S.ZONE_KEY, labels: Sequence[str] = tuple(S.ZONE_LABELS),
@@ -46,9 +47,31 @@ def zone_lookup(zones: DataFrame) -> DataFrame:
     return one_per_key(drop_null_keys(prepare_dimension(zones)))
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint if it has at most ``max_rows`` rows, else as is."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+def broadcast_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, approximate bytes) of ``df``, measured in one aggregate pass.
+
+    Bytes are the summed length of each row written as JSON, which tracks the
+    size of the text labels that dominate a lookup row.
+    """
+    width = F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("b")).first()
+    return int(r["n"]), int(r["b"])
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``dim`` with a broadcast hint when measured within both bounds, else as is.
+
+    The measured side is kept persisted, so the broadcast ships exactly what was
+    measured without computing it twice; a side over a bound is released and
+    left to a shuffle join.
+    """
+    kept = dim.persist()
+    rows, size = broadcast_size(kept)
+    if rows <= max_rows and size <= max_bytes:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return dim
 
 
 def enrich(fact: DataFrame, dim: DataFrame, fact_key: str = S.PICKUP_ZONE, dim_key: str = S.ZONE_KEY,

@@ -62,16 +62,11 @@ def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``dim`` with a broadcast hint when measured within both bounds, else as is.
 
-    The measured side is kept persisted, so the broadcast ships exactly what was
-    measured without computing it twice; a side over a bound is released and
-    left to a shuffle join.
+    The side is small and deterministic, so it is measured and then recomputed
+    for the broadcast rather than cached for the life of the session.
     """
-    kept = dim.persist()
-    rows, size = broadcast_size(kept)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return dim
+    rows, size = broadcast_size(dim)
+    return F.broadcast(dim) if rows <= max_rows and size <= max_bytes else dim
 
 
 def enrich(fact: DataFrame, dim: DataFrame, fact_key: str = S.PICKUP_ZONE, dim_key: str = S.ZONE_KEY,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart import schema as S
 from tripmart.functions.parsing import parse_csv_line
+from tripmart.functions.timefns import month_label
 from tripmart.operators import audits, derive, dimensions, metrics, rules
 from tripmart.operators.conform import conform, require_columns as require, with_lineage
 from tripmart.operators.periods import Period, slice_period
@@ -185,6 +186,16 @@ def gold_daily_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return metrics.summarise(labelled_silver(spark, root), [S.EVENT_DATE, "pu_borough"])
 
 
+def gold_monthly_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """All ten trip measures per calendar month of event_date and pickup labels, from silver.
+
+    Means and percentiles do not roll up from daily rows, so the month grain
+    reads silver itself, in one grouped pass with partial aggregation.
+    """
+    labelled = labelled_silver(spark, root).withColumn("event_month", month_label(S.EVENT_DATE))
+    return metrics.summarise(labelled, ["event_month", *S.PICKUP_LABELS])
+
+
 def latest_trips(spark: SparkSession, root: str) -> DataFrame:
     """The ten most recent silver trips; every shown column breaks ties, descending."""
     cols = [S.PICKUP, S.DROPOFF, S.DURATION, S.DISTANCE, S.FARE, S.FARE_PER_MILE, S.EVENT_DATE, S.INGEST_MONTH]

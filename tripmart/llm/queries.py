@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm import toxicity
 from tripmart.llm.contamination import with_overlap
 
 
@@ -28,3 +29,27 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         _sha256_of_list(F.col("overlap.items")).alias("items_sha256"),
         (F.col("overlap.n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = toxicity.TRAINING_ROWS) -> toxicity.ToxicityModel:
+    """A model fitted on at most ``rows`` labelled documents, none of them held out."""
+    picked = (labels.where(~_held_out()).select("doc_id", "toxic")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return toxicity.train(docs.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id"))
+
+
+def _held_out() -> Column:
+    """Documents whose labels only measure accuracy: a fifth, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, from a model that never saw the held-out labels."""
+    docs = _table(spark, root, "documents")
+    model = toxicity_model(docs, _table(spark, root, "labels"))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        "toxicity.threshold", "toxicity.toxic",
+    )

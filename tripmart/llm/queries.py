@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import toxicity
 from tripmart.llm.contamination import with_overlap
+from tripmart.llm.quality import with_line_quality
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +54,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
         "toxicity.threshold", "toxicity.toxic",
     )
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document, and whether it is kept: long, not repetitive, and not mostly boilerplate."""
+    rated = with_line_quality(_table(spark, root, "documents").select("doc_id", "source", "text"))
+    words = F.col("quality.n_words")
+    failed = (words < 50) | (100 * F.col("quality.n_repeat_words") > 50 * words)
+    return rated.select(
+        "doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        failed.alias("base_failed"), (~failed & F.col("quality.kept")).alias("kept"), "quality.boilerplate_words")

@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import toxicity
+from tripmart.llm import pii, toxicity
 from tripmart.llm.contamination import with_overlap
 from tripmart.llm.quality import with_line_quality
 
+#: Kinds of personal data in the order that results list them.
+PII_KINDS = ("email", "ip", "card", "phone", "name")
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -64,3 +67,23 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     return rated.select(
         "doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         failed.alias("base_failed"), (~failed & F.col("quality.kept")).alias("kept"), "quality.boilerplate_words")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and spans of the fixed patterns, and all spans."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = pii.with_pii(docs, pii.train(docs))
+    base, every = F.col("pii.base"), F.concat("pii.base", "pii.added")
+
+    def listed(spans: Column) -> Column:
+        rank = lambda s: F.array_position(F.array(*map(F.lit, PII_KINDS)), s["kind"])
+        ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
+            rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, PII_KINDS[:4]),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(every).alias("spans"))

@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import pii, toxicity
+from tripmart.llm import bpe, pii, toxicity
 from tripmart.llm.contamination import with_overlap
 from tripmart.llm.quality import with_line_quality
 
@@ -87,3 +89,15 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, PII_KINDS[:4]),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def byte_pair_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the bytes decoded from them.
+
+    ``vocabulary`` defaults to the multilingual ranks in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = bpe.with_tokens(_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
+    return bpe.with_decoded(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

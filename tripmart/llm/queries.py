@@ -10,9 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, pii, toxicity
+from tripmart.llm import archives, bpe, pii, toxicity
 from tripmart.llm.contamination import with_overlap
 from tripmart.llm.quality import with_line_quality
+from tripmart.sources.storage import scratch_path
 
 #: Kinds of personal data in the order that results list them.
 PII_KINDS = ("email", "ip", "card", "phone", "name")
@@ -101,3 +102,16 @@ def byte_pair_tokens(spark: SparkSession, root: str, vocabulary: str | None = No
     return bpe.with_decoded(encoded, vocabulary).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives and read back: its payload's size and digest, and what it revisits."""
+    path = scratch_path(spark, "archives")
+    pages = _table(spark, root, "pages")
+    archives.write_archives(pages, path)
+    found = archives.captures(archives.read_archives(spark, path, payload=False))
+    kind = pages.schema["page_id"].dataType
+    return found.select(
+        archives.page_of(F.col("capture")).cast(kind).alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        "response.record_type", archives.page_of(F.col("response.refers_to")).cast(kind).alias("refers_to"),
+        F.col("request.target_uri").alias("url"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import archives, bpe, pii, toxicity
 from tripmart.llm.contamination import with_overlap
 from tripmart.llm.quality import with_line_quality
+from tripmart.llm.repeats import without_repeats
 from tripmart.sources.storage import scratch_path
 
 #: Kinds of personal data in the order that results list them.
@@ -115,3 +116,9 @@ def archived_captures(spark: SparkSession, root: str) -> DataFrame:
         archives.page_of(F.col("capture")).cast(kind).alias("page_id"), "response.payload_bytes", "response.payload_digest",
         "response.record_type", archives.page_of(F.col("response.refers_to")).cast(kind).alias("refers_to"),
         F.col("request.target_uri").alias("url"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in a passage found elsewhere, and a digest of the others."""
+    done = without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    return done.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))

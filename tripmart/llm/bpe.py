@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +66,9 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class Codec:
-    """Encodes and decodes texts; ids are little-endian unsigned 32-bit integers."""
+    """Encodes texts; ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokens: list[bytes], pattern: str = PATTERN):
-        self.tokens = np.array([*tokens, b""], dtype=object)
         self.pieces = regex.compile(pattern)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
         self.whole = {token: struct.pack("<I", rank) for rank, token in enumerate(tokens)}
@@ -95,8 +95,11 @@ class Codec:
             known |= self._learn(distinct.difference(known))
         return b"".join(map(known.__getitem__, pieces))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(self.tokens[np.frombuffer(ids, "<u4")])
+
+
+def decoded(ids: bytes, tokens: np.ndarray) -> bytes:
+    """The bytes that packed ids stand for, with ``tokens`` in the order of their ids."""
+    return b"".join(tokens[np.frombuffer(ids, "<u4")])
 
 
 def with_tokens(docs: DataFrame, vocabulary: str, *, text: str = "text", column: str = "tokens") -> DataFrame:
@@ -105,44 +108,32 @@ def with_tokens(docs: DataFrame, vocabulary: str, *, text: str = "text", column:
     ``vocabulary`` is the path of a rank file that Spark can read. Null and empty texts have no
     ids. A column already named ``column`` is replaced.
     """
-    codec = _codec(docs, vocabulary)
+    shared = _shared_tokens(docs, vocabulary)
 
     @F.arrow_udf("binary")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec()
+        codec = Codec(shared.value)
         for batch in texts:
-            yield pa.array([own.encode(t or "") for t in batch.to_pylist()], pa.binary())
+            yield pa.array((codec.encode(t.as_py() or "") for t in batch), pa.binary())
 
     return docs.withColumn(column, encode(F.col(text)))
 
 
 def with_decoded(docs: DataFrame, vocabulary: str, *, tokens: str = "tokens", column: str = "decoded") -> DataFrame:
     """``docs`` with ``column``: the bytes that the packed ids in ``tokens`` stand for; null ids give no bytes."""
-    codec = _codec(docs, vocabulary)
+    shared = _shared_tokens(docs, vocabulary)
 
     @F.arrow_udf("binary")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec()
+        tokens = np.array(shared.value, dtype=object)
         for batch in ids:
-            yield pa.array([own.decode(i or b"") for i in batch.to_pylist()], pa.binary())
+            yield pa.array((decoded(i.as_py() or b"", tokens) for i in batch), pa.binary())
 
     return docs.withColumn(column, decode(F.col(tokens)))
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(docs: DataFrame, vocabulary: str):
-    """A function that gives each worker its codec, built once from the shared vocabulary."""
+def _shared_tokens(docs: DataFrame, vocabulary: str) -> Broadcast:
+    """The tokens of a rank file, sent to every worker."""
     spark = docs.sparkSession
-    tokens = parse_ranks(spark.read.format("binaryFile").load(vocabulary).select("content").first()[0])
-    shared = spark.sparkContext.broadcast(tokens)
-
-    def own() -> Codec:
-        key = hash(tuple(shared.value))
-        if key not in _codecs:
-            _codecs.clear()
-            _codecs[key] = Codec(shared.value)
-        return _codecs[key]
-
-    return own
+    return spark.sparkContext.broadcast(
+        parse_ranks(spark.read.format("binaryFile").load(vocabulary).select("content").first()[0]))

@@ -14,6 +14,7 @@ from tripmart.llm import archives, bpe, pii, toxicity
 from tripmart.llm.contamination import with_overlap
 from tripmart.llm.quality import with_line_quality
 from tripmart.llm.repeats import without_repeats
+from tripmart.llm.similar import similar_groups
 from tripmart.sources.storage import scratch_path
 
 #: Kinds of personal data in the order that results list them.
@@ -93,13 +94,20 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"), listed(every).alias("spans"))
 
 
-def byte_pair_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
-    """Token counts and digests of every document's ids and of the bytes decoded from them.
+def _vocabulary() -> str:
+    """The multilingual ranks in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def tokens_of(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``docs`` with the packed token ids of its text in ``tokens``."""
+    return bpe.with_tokens(docs, vocabulary or _vocabulary())
+
 
-    ``vocabulary`` defaults to the multilingual ranks in the folder that ``TOKENIZER_DIR`` names.
-    """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.with_tokens(_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
+def byte_pair_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the bytes decoded from them."""
+    vocabulary = vocabulary or _vocabulary()
+    encoded = tokens_of(_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
     return bpe.with_decoded(encoded, vocabulary).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -122,3 +130,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that stand in a passage found elsewhere, and a digest of the others."""
     done = without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
     return done.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document whose three-word shingles agree with others' to 90 percent."""
+    found = similar_groups(_table(spark, root, "documents").select("doc_id", "text"), words=3, percent=90)
+    return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("group_id").alias("component_id"))

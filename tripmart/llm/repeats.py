@@ -4,14 +4,10 @@ Every text is cut into blocks of half a passage, and each repeated passage holds
 The blocks are the index; every rolling window of that length in the corpus probes it. A block
 found in two places anchors the passages around it, and those that occur twice themselves join
 into maximal repeats.
-
-Hashes travel packed: one row holds all hashes that a slice of text sends to a bucket, each
-once. A passage in a third of all texts therefore costs no task more than one entry a slice.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,74 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm import hashing
+from tripmart.llm import hashing, packing
 from tripmart.llm.staging import discard, stage
 
 #: Words that a passage must span to be removed where it recurs.
 SPAN = 35
 
-#: Text, in bytes, whose hashes one bucket holds, and text that one chunk of documents holds.
-_BUCKET_BYTES, _CHUNK_BYTES = 16_000_000, 8_000_000
-
-#: Hashes for a bucket: ``times`` each was seen, and the chunks that ask whether it recurs.
-_PACKED = "bucket bigint, times int, hashes binary, chunks binary"
-_ANSWER = "chunk bigint, hashes binary"
-
-
-def _packed(hashes: np.ndarray, times: int, chunks: np.ndarray | None, buckets: int) -> list[tuple]:
-    """Rows for the buckets of sorted hashes."""
-    if not len(hashes):
-        return []
-    bucket = ((hashes >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
-    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(hashes)]
-    return [(int(bucket[a]), times, hashes[a:b].tobytes(), None if chunks is None else chunks[a:b].tobytes())
-            for a, b in zip(cuts[:-1], cuts[1:])]
-
-
-def _counted(hashes: np.ndarray, chunk: int | None, buckets: int) -> list[tuple]:
-    """Rows for hashes in any order, each sent once with whether it was seen once or more often."""
-    found, counts = np.unique(hashes, return_counts=True)
-    rows = []
-    for times, part in ((1, found[counts == 1]), (2, found[counts > 1])):
-        rows += _packed(part, times, None if chunk is None else np.full(len(part), chunk), buckets)
-    return rows
-
-
-def _batch(rows: list[tuple], names: tuple[str, ...], types: tuple[pa.DataType, ...]) -> pa.Table:
-    columns = zip(*rows) if rows else [[] for _ in names]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=list(names))
-
-
-def _hash_rows(rows: list[tuple]) -> pa.Table:
-    return _batch(rows, ("bucket", "times", "hashes", "chunks"), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
-
-
-def _answers(table: pa.Table) -> pa.Table:
-    """For each chunk, those of the hashes it asked for that occur at least twice in the corpus."""
-    times = np.asarray(table["times"])
-    seen = [_joined(table["hashes"].filter(pa.array(times == n)), np.uint64) for n in (1, 2)]
-    found, counts = np.unique(np.concatenate([seen[0], seen[1], seen[1]]), return_counts=True)
-    found = found[counts > 1]
-    asking = table.filter(table["chunks"].is_valid())
-    hashes, chunks = _joined(asking["hashes"], np.uint64), _joined(asking["chunks"], np.int64)
-    hit = _within(hashes, found)
-    hashes, chunks = hashes[hit], chunks[hit]
-    order = np.argsort(chunks, kind="stable")
-    hashes, chunks = hashes[order], chunks[order]
-    cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)] if len(chunks) else [0]
-    return _batch([(int(chunks[a]), hashes[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])],
-                  ("chunk", "hashes"), (pa.int64(), pa.binary()))
-
-
-def _within(values: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Which values stand in the sorted array ``found``."""
-    return np.searchsorted(found, values, "right") > np.searchsorted(found, values)
-
-
 def _anchors(words: hashing.Words, block: int) -> np.ndarray:
     """Start positions of the whole blocks of every text."""
     starts = words.starts(block)
@@ -102,44 +36,43 @@ def without_repeats(docs: DataFrame, *, text: str = "text", span: int = SPAN, co
     words, and shorter texts than a passage stay whole. A column already named ``column`` is replaced.
     """
     block = (span + 1) // 2
-    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    buckets, chunks = math.ceil((size + 1) / _BUCKET_BYTES), math.ceil((size + 1) / _CHUNK_BYTES)
+    buckets, chunks = packing.division(docs, text)
     docs = docs.drop(column)
-    own = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith("map"))), F.lit(chunks))
+    own = packing.chunk_of(docs, chunks)
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk = np.asarray(batch.column(0))
+            chunk = np.asarray(batch.column(0), np.int32)
             for part in hashing.slices(batch.column(1)):
                 words = hashing.words(part, hashing.CASED)
-                rows = _counted(words.hash_at(words.starts(block), block), None, buckets)
+                rows = packing.counted(words.hash_at(words.starts(block), block), None, buckets)
                 at = _anchors(words, block)
-                pairs = np.unique(np.rec.fromarrays([words.hash_at(at, block), chunk[:len(part)][words.texts()[at]]]))
+                asked, own, _ = packing.distinct(words.hash_at(at, block), chunk[:len(part)][words.texts()[at]])
                 chunk = chunk[len(part):]
-                rows += _packed(np.ascontiguousarray(pairs.f0), 0, np.ascontiguousarray(pairs.f1), buckets)
-                yield from _hash_rows(rows).to_batches()
+                rows += packing.packed(asked, 0, own, buckets)
+                yield from packing.hash_rows(rows).to_batches()
 
     def passages(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         """Windows around the anchors that recur."""
-        found, hashes = np.unique(_joined(answers["hashes"], np.uint64)), [np.empty(0, np.uint64)]
-        for part in _parts(texts["text"]) if len(found) else ():
+        found, hashes = np.unique(packing.unpacked(answers["hashes"], np.uint64)), [np.empty(0, np.uint64)]
+        for part in packing.parts(texts["text"]) if len(found) else ():
             words = hashing.words(part, hashing.CASED)
             at = _anchors(words, block)
             near = np.zeros(len(words.hashes) + 1, np.int32)
-            at = at[_within(words.hash_at(at, block), found)]
+            at = at[packing.within(words.hash_at(at, block), found)]
             np.add.at(near, np.maximum(at - (span - block), 0), 1)
             np.add.at(near, at + 1, -1)
             starts = words.starts(span)
             hashes.append(words.hash_at(starts[np.cumsum(near)[starts] > 0], span))
-        return _hash_rows(_counted(np.concatenate(hashes), key[0].as_py(), buckets))
+        return packing.hash_rows(packing.counted(np.concatenate(hashes), key[0].as_py(), buckets))
 
     def removal(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         """Texts without the words that a repeated window covers."""
-        found, left, counts, gone = np.unique(_joined(answers["hashes"], np.uint64)), [], [], []
-        for part in _parts(texts["text"]):
+        found, left, counts, gone = np.unique(packing.unpacked(answers["hashes"], np.uint64)), [], [], []
+        for part in packing.parts(texts["text"]):
             words = hashing.words(part, hashing.CASED)
             starts = words.starts(span)
-            starts = starts[_within(words.hash_at(starts, span), found)]
+            starts = starts[packing.within(words.hash_at(starts, span), found)]
             edges = np.zeros(len(words.hashes) + 1, np.int32)
             edges[starts] += 1
             edges[starts + span] -= 1
@@ -156,10 +89,10 @@ def without_repeats(docs: DataFrame, *, text: str = "text", span: int = SPAN, co
         return texts.drop_columns(["chunk", "text"]).append_column("result", result)
 
     dealt = docs.select(own.alias("chunk"), F.col(text).alias("text"))
-    asked = dealt.mapInArrow(probes, _PACKED)
-    anchors = stage(asked.groupBy("bucket").applyInArrow(_answers, _ANSWER), "anchors")
-    near = dealt.groupBy("chunk").cogroup(anchors.groupBy("chunk")).applyInArrow(passages, _PACKED)
-    repeated = stage(near.groupBy("bucket").applyInArrow(_answers, _ANSWER), "repeats")
+    asked = dealt.mapInArrow(probes, packing.PACKED)
+    anchors = stage(asked.groupBy("bucket").applyInArrow(packing.answers, packing.ANSWER), "anchors")
+    near = dealt.groupBy("chunk").cogroup(anchors.groupBy("chunk")).applyInArrow(passages, packing.PACKED)
+    repeated = stage(near.groupBy("bucket").applyInArrow(packing.answers, packing.ANSWER), "repeats")
     discard(anchors)
 
     rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text))
@@ -167,8 +100,3 @@ def without_repeats(docs: DataFrame, *, text: str = "text", span: int = SPAN, co
     kinds = f"rest {whole.schema['rest'].dataType.simpleString()}, result struct<text:string,n_words:bigint,n_removed:bigint>"
     done = whole.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(removal, kinds)
     return done.select("rest.*", F.col("result").alias(column))
-
-
-def _parts(texts: pa.ChunkedArray) -> Iterator[pa.Array]:
-    for piece in texts.chunks:
-        yield from hashing.slices(piece)

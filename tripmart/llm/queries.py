@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import archives, bpe, pii, toxicity
 from tripmart.llm.contamination import with_overlap
+from tripmart.llm.licenses import with_licenses
 from tripmart.llm.quality import with_line_quality
 from tripmart.llm.repeats import without_repeats
 from tripmart.llm.similar import similar_groups
@@ -136,3 +137,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of every document whose three-word shingles agree with others' to 90 percent."""
     found = similar_groups(_table(spark, root, "documents").select("doc_id", "text"), words=3, percent=90)
     return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("group_id").alias("component_id"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document states, with the share of the template and the span of each."""
+    return with_licenses(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size("licenses").alias("n_licenses"), "licenses")

@@ -96,7 +96,7 @@ def test_failed_gate_stops_before_gold(spark, tmp_path):
     layout = Layout(str(tmp_path / "mart"))
     with pytest.raises(QualityGateFailed, match="nonpositive_distance"):
         refresh_month(spark, layout, "2024-02", raw.unionByName(nan_row), listing, zones, require_gate=True)
-    assert read_gold_daily(spark, layout).count() == 0
+    assert not storage.path_exists(spark, layout.gold_daily)
     gate = storage.read_table(spark, layout.quality, QUALITY_SCHEMA).where("rule = 'nonpositive_distance'").first()
     assert gate.violations == 1 and gate.passed is False
 
@@ -104,7 +104,7 @@ def test_failed_gate_stops_before_gold(spark, tmp_path):
 def test_rebalanced_silver_holds_the_same_rows(spark, tmp_path):
     raw, listing, zones = _inputs(spark)
     plain, balanced = Layout(str(tmp_path / "plain")), Layout(str(tmp_path / "balanced"))
-    refresh_month(spark, plain, "2024-02", raw, listing, zones)
-    refresh_month(spark, balanced, "2024-02", raw, listing, zones, rebalance_silver=True)
+    refresh_month(spark, plain, "2024-02", raw, listing, zones, rebalance_silver=False)
+    refresh_month(spark, balanced, "2024-02", raw, listing, zones)
     assert_same_rows(read_silver(spark, balanced).drop(S.INGESTED_AT).collect(),
                      read_silver(spark, plain).drop(S.INGESTED_AT).collect(), "silver")

@@ -6,10 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tripmart import schema as S
 from tripmart.operators.conform import with_lineage
+from tripmart.plans import bronze as bronze_plan
 from tripmart.plans.bronze import ingest, repair_reloads
 from tripmart.plans.layout import Layout
 from tripmart.sources import landing, storage
@@ -39,7 +41,9 @@ def test_append_twice_stores_twice(spark, tmp_path):
 
 
 def test_read_table_never_written_is_empty(spark, tmp_path):
-    assert storage.read_table(spark, str(tmp_path / "missing"), S.BRONZE_SCHEMA).count() == 0
+    assert storage.read_table(spark, str(tmp_path / "missing"), S.BRONZE_SCHEMA, may_be_missing=True).count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        storage.read_table(spark, str(tmp_path / "missing"), S.BRONZE_SCHEMA)
 
 
 def _trip(pickup, dist=1.0, fare=5.0):
@@ -110,6 +114,67 @@ def test_ingest_loads_each_file_once(spark, tmp_path, landing_root):
     assert storage.read_table(spark, layout.bronze, S.BRONZE_SCHEMA).count() == 3
 
 
+@pytest.mark.parametrize("step", ["append_partitions", "finish_load"])
+def test_stopped_load_is_undone_and_loaded_again(spark, tmp_path, landing_root, monkeypatch, step):
+    """A load stops before its append, or after part of the append; the next run loads every row once."""
+    layout = Layout(str(tmp_path / "mart"))
+    listing = landing.list_files(spark, landing_root)
+    raw = landing.read_landing_parquet(spark, landing_root, "2024-01")
+    calls = {"append_partitions": storage.append_partitions}
+
+    def stop(*args):
+        if step == "append_partitions":
+            calls[step](args[0].limit(1), *args[1:])
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(bronze_plan, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest(spark, layout, raw, listing, month="2024-01")
+    left = storage.read_table(spark, layout.bronze, S.BRONZE_SCHEMA).count()
+    assert left == (1 if step == "append_partitions" else 3)
+    assert ingest(spark, layout, raw, listing, month="2024-01").count() == 3
+    assert ingest(spark, layout, raw, listing, month="2024-01").count() == 0
+    assert storage.read_table(spark, layout.bronze, S.BRONZE_SCHEMA).count() == 3
+
+
+def test_file_without_rows_is_loaded_once(spark, tmp_path):
+    layout = Layout(str(tmp_path / "mart"))
+    listing = spark.createDataFrame([("file:/l/ingest_month=2024-01/a.parquet", 9)], "file_path string, size_bytes long")
+    raw = spark.createDataFrame([], S.RAW_SCHEMA).withColumn(S.SOURCE_FILE, F.lit(""))
+    assert ingest(spark, layout, raw, listing).count() == 0
+    assert landing.pending_files(listing, bronze_plan.loaded_files(spark, layout)).count() == 0
+
+
+def test_repair_finds_a_file_loaded_under_two_months(spark, tmp_path):
+    layout = Layout(str(tmp_path / "mart"))
+    raw = spark.createDataFrame([_trip(T(2024, 1, 1, 10)), _trip(T(2024, 1, 1, 11))], S.RAW_SCHEMA)
+    loads = [("2024-01", 1, "a"), ("2024-02", 2, "a"), ("2024-03", 3, "b")]
+    times = {day: dt.datetime(2024, 2, day, tzinfo=dt.timezone.utc) for _, day, _ in loads}
+    for month, day, f in loads:
+        stamped = with_lineage(raw, month, at=times[day], source=F.lit(f))
+        storage.append_partitions(stamped.select(*S.BRONZE_COLUMNS), layout.bronze, S.INGEST_MONTH)
+    log = spark.createDataFrame([(f, m, times[day]) for m, day, f in loads],
+                                "source_file string, ingest_month string, loaded_at timestamp")
+    untouched = sorted(os.listdir(f"{layout.bronze}/ingest_month=2024-03"))
+    got = repair_reloads(spark, layout, log)
+    assert sorted((r[S.INGEST_MONTH], r[S.LINEAGE_FILE], r[S.PICKUP].hour) for r in got.collect()) == [
+        ("2024-02", "a", 10), ("2024-02", "a", 11), ("2024-03", "b", 10), ("2024-03", "b", 11)]
+    assert sorted(os.listdir(f"{layout.bronze}/ingest_month=2024-03")) == untouched
+
+
+def test_landing_read_keeps_a_column_of_one_file(spark, tmp_path):
+    folder = tmp_path / "landing" / "ingest_month=2024-01"
+    for i, cols in enumerate(["a int", "a int, b int"]):
+        part = tmp_path / f"part{i}"
+        spark.createDataFrame([(1, 2)[: cols.count("int")]], cols).coalesce(1).write.parquet(str(part))
+        folder.mkdir(parents=True, exist_ok=True)
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet") and f.startswith("part-"))
+        os.rename(part / name, folder / f"{i}.parquet")
+    got = landing.read_landing_parquet(spark, str(tmp_path / "landing"), "2024-01")
+    assert {(r.a, r.b) for r in got.collect()} == {(1, 2), (1, None)}
+
+
 def test_repair_keeps_latest_load_per_file(spark, tmp_path):
     layout = Layout(str(tmp_path / "mart"))
     rows = [_trip(T(2024, 1, 1, 10)), _trip(T(2024, 1, 1, 10))]  # a row repeated inside its file
@@ -117,10 +182,13 @@ def test_repair_keeps_latest_load_per_file(spark, tmp_path):
     for day, f in [(1, "a"), (2, "a"), (3, "b")]:
         stamped = with_lineage(raw, "2024-01", at=dt.datetime(2024, 2, day, tzinfo=dt.timezone.utc), source=F.lit(f))
         storage.append_partitions(stamped.select(*S.BRONZE_COLUMNS), layout.bronze, S.INGEST_MONTH)
-    repaired = repair_reloads(spark, layout)
+    log = spark.createDataFrame([(f, "2024-01", dt.datetime(2024, 2, day, tzinfo=dt.timezone.utc))
+                                 for day, f in [(1, "a"), (2, "a"), (3, "b")]],
+                                "source_file string, ingest_month string, loaded_at timestamp")
+    repaired = repair_reloads(spark, layout, log)
     counts = {r[S.LINEAGE_FILE]: r["count"] for r in repaired.groupBy(S.LINEAGE_FILE).count().collect()}
     assert counts == {"a": 2, "b": 2}
-    assert repair_reloads(spark, layout).count() == 4
+    assert repair_reloads(spark, layout, log).count() == 4
 
 
 def test_read_landing_conformed_mixes_schemas_in_one_month(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -14,7 +15,7 @@ from tripmart.operators.dimensions import zone_lookup
 from tripmart.operators.metrics import summarise
 from tripmart.plans.gold import labelled_trips, read_gold_daily, read_gold_zone
 from tripmart.plans.layout import SILVER_TABLE_SCHEMA, Layout
-from tripmart.plans.silver import clean
+from tripmart.plans.silver import clean, run_silver
 from tripmart.sources import storage
 from tripmart.streaming import bronze_stream, layers
 
@@ -45,11 +46,11 @@ def _bronze(spark, month):
 def test_silver_stream_equals_batch_across_restart(spark, tmp_path):
     layout = Layout(str(tmp_path))
     storage.append_partitions(_bronze(spark, "2024-02"), layout.bronze, S.INGEST_MONTH)
-    layers.run_to_end(layers.start_silver_stream(spark, layout.bronze, layout.silver, layout.checkpoints + "/s"))
+    layers.run_to_end(layers.start_silver_stream(spark, layout.bronze, layout.silver_stream, layout.checkpoints + "/s"))
     storage.append_partitions(_bronze(spark, "2024-01"), layout.bronze, S.INGEST_MONTH)
-    layers.run_to_end(layers.start_silver_stream(spark, layout.bronze, layout.silver, layout.checkpoints + "/s"))
-    layers.run_to_end(layers.start_silver_stream(spark, layout.bronze, layout.silver, layout.checkpoints + "/s"))
-    got = layers.read_back(spark, layout.silver, SILVER_TABLE_SCHEMA)
+    layers.run_to_end(layers.start_silver_stream(spark, layout.bronze, layout.silver_stream, layout.checkpoints + "/s"))
+    layers.run_to_end(layers.start_silver_stream(spark, layout.bronze, layout.silver_stream, layout.checkpoints + "/s"))
+    got = layers.read_back(spark, layout.silver_stream, SILVER_TABLE_SCHEMA)
     want = clean(_bronze(spark, "2024-02").unionByName(_bronze(spark, "2024-01"))).select(*SILVER_TABLE_SCHEMA.fieldNames())
     assert_same_rows(got.collect(), want.collect(), "silver stream")
 
@@ -64,9 +65,10 @@ def test_gold_streams_equal_batch_across_restart(spark, tmp_path):
         S.FARE, F.col(S.FARE) + 1)).select(*cols)]
     for part in parts:
         storage.append_partitions(part, layout.silver, S.EVENT_DATE)
-        layers.run_to_end(layers.start_gold_daily_stream(spark, layout.silver, layout.gold_daily, layout.checkpoints + "/d"))
+        layers.run_to_end(layers.start_gold_daily_stream(spark, layout.silver, layout.gold_daily, layout.checkpoints + "/d",
+                                                         append_only=True))
         layers.run_to_end(layers.start_gold_zone_stream(spark, layout.silver, lookup, layout.gold_zone,
-                                                        layout.checkpoints + "/z"))
+                                                        layout.checkpoints + "/z", append_only=True))
     silver = parts[0].unionByName(parts[1])
     assert_same_rows(read_gold_daily(spark, layout).collect(), summarise(silver, [S.EVENT_DATE]).collect(), "daily")
     want_zone = summarise(labelled_trips(silver, lookup), [S.EVENT_DATE, *S.PICKUP_LABELS])
@@ -103,3 +105,18 @@ def test_bronze_stream_loads_each_file_once(spark, tmp_path):
     assert per_file == {"b.parquet": 14, "c%20d.parquet": 14}
     months = {r[S.INGEST_MONTH] for r in bronze.select(S.INGEST_MONTH).distinct().collect()}
     assert months == {"2024-01", "2024-02"}
+
+
+def test_streamed_and_batch_silver_keep_apart(spark, tmp_path):
+    layout = Layout(str(tmp_path))
+    storage.append_partitions(_bronze(spark, "2024-01"), layout.bronze, S.INGEST_MONTH)
+    layers.run_to_end(layers.start_silver_stream(spark, layout.bronze, layout.silver, layout.checkpoints + "/s"))
+    with pytest.raises(ValueError, match="written by a stream"):
+        run_silver(spark, layout, "2024-01")
+    batch = Layout(str(tmp_path / "batch"))
+    storage.append_partitions(_bronze(spark, "2024-01"), batch.bronze, S.INGEST_MONTH)
+    run_silver(spark, batch, "2024-01")
+    with pytest.raises(ValueError, match="not written by a stream"):
+        layers.start_gold_daily_stream(spark, batch.silver, batch.gold_daily, batch.checkpoints + "/d")
+    with pytest.raises(ValueError, match="batch jobs"):
+        layers.start_silver_stream(spark, batch.bronze, batch.silver, batch.checkpoints + "/s")

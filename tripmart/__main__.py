@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     b = steps.add_parser("bronze", help="append a month's pending landing files to bronze")
     b.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     s = steps.add_parser("silver", help="rebuild silver's days from one bronze month")
-    s.add_argument("--rebalance", action="store_true")
+    s.add_argument("--no-rebalance", action="store_true", help="skip the shuffle that gives files of an even size")
     g = steps.add_parser("gold-daily", help="publish daily measures for a period")
     _period_args(g)
     z = steps.add_parser("gold-zone", help="publish per-zone daily measures for a period")
@@ -57,16 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     return top
 
 
-def _raw(spark: SparkSession, root: str, months: Sequence[str], uri: str | None) -> DataFrame:
-    """Conformed rows of the Parquet deliveries of ``months``, each with its file."""
-    out = None
-    for m in months:
-        df = landing.read_landing_conformed(spark, root, m, uri=uri)
-        if df is not None:
-            out = df if out is None else out.unionByName(df)
-    if out is None:
-        out = spark.createDataFrame([], T.StructType(S.RAW_SCHEMA.fields + [T.StructField(S.SOURCE_FILE, T.StringType())]))
-    return out
+def _raw(spark: SparkSession, root: str, month: str, uri: str | None) -> DataFrame:
+    """Conformed rows of the Parquet deliveries of ``month``, each with its file."""
+    found = landing.read_landing_conformed(spark, root, month, uri=uri)
+    if found is None:
+        return spark.createDataFrame([], T.StructType(S.RAW_SCHEMA.fields + [T.StructField(S.SOURCE_FILE, T.StringType())]))
+    return found
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -74,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(f"tripmart-{a.step}").getOrCreate()
     mart = Layout(a.mart)
     if a.step == "silver":
-        silver.run_silver(spark, mart, a.month, rebalance=a.rebalance)
+        silver.run_silver(spark, mart, a.month, rebalance=not a.no_rebalance)
         return
     if a.step in ("gold-daily", "gold-zone"):
         period = Period.choose(a.day, a.start, a.end, a.month)
@@ -88,18 +84,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     listing = landing.list_files(spark, a.landing, uri=a.uri)
     if a.step == "bronze":
         if a.format == "parquet":
-            raw = _raw(spark, a.landing, [a.month], a.uri)
+            raw = _raw(spark, a.landing, a.month, a.uri)
         else:
             raw = landing.read_landing_csv(spark, a.landing, a.month, uri=a.uri)
         bronze.ingest(spark, mart, raw, listing, month=a.month, file_format=a.format, system=a.system)
         return
     lookup = zone_lookup(landing.read_lookup_csv(spark, a.zones))
     if a.step == "refresh":
-        raw = _raw(spark, a.landing, [a.month], a.uri)
+        raw = _raw(spark, a.landing, a.month, a.uri)
         refresh.refresh_month(spark, mart, a.month, raw, listing, lookup, system=a.system, require_gate=a.require_gate)
     else:
-        raw = _raw(spark, a.landing, refresh.landed_months(listing), a.uri)
-        refresh.backfill(spark, mart, raw, listing, lookup, system=a.system)
+        refresh.backfill(spark, mart, lambda month: _raw(spark, a.landing, month, a.uri), listing, lookup, system=a.system)
 
 
 if __name__ == "__main__":

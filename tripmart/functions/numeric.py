@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 ACCUMULATOR_SCALE = 6
 _UNITS = 10**ACCUMULATOR_SCALE
 
-# Rank accuracy of approximate percentiles: rank error at most n / accuracy.
-DEFAULT_ACCURACY = 10_000
+# Sketches merged from many tasks miss by up to twice n / accuracy, so this keeps ranks within n / 10,000.
+DEFAULT_ACCURACY = 20_000
+
+# Values from here on are summed as doubles: long sums of them could overflow.
+_LARGE = 1e9
 
 
 def _as_double(c: Column | str) -> Column:
@@ -37,14 +40,19 @@ def _special_sum(x: Column) -> Column:
     return F.sum(F.when(_non_finite(x), x))
 
 
+def _large_sum(x: Column) -> Column:
+    """Sum of the finite values too large for long sums; null when there are none."""
+    return F.sum(F.when(~_non_finite(x) & (F.abs(x) >= _LARGE), x))
+
+
 def _exact_total(x: Column) -> tuple[Column, Column]:
-    """(exact sum as decimal, count) of the finite values of ``x``.
+    """(exact sum as decimal, count) of the finite values of ``x`` below ``_LARGE``.
 
     Each value is split into its integer part and its fraction in millionths;
     both are summed as longs, which is exact and stays on Spark's fast
     fixed-width aggregation path. Only the per-group result becomes a decimal.
     """
-    finite = F.when(~_non_finite(x), x)
+    finite = F.when(~_non_finite(x) & (F.abs(x) < _LARGE), x)
     whole = F.floor(finite)
     frac = F.round((finite - whole) * F.lit(float(_UNITS))).cast("long")
     total = F.sum(whole).cast("decimal(38,0)") + (
@@ -61,6 +69,8 @@ def exact_sum(c: Column | str, places: int) -> Column:
     x = _as_double(c)
     total, _ = _exact_total(x)
     exact = F.round(total, places).cast("double")
+    large = _large_sum(x)
+    exact = F.when(large.isNull(), exact).otherwise(F.round(large + F.coalesce(total.cast("double"), F.lit(0.0)), places))
     special = _special_sum(x)
     return F.when(special.isNotNull(), special).otherwise(exact)
 
@@ -80,6 +90,9 @@ def exact_mean(c: Column | str, places: int) -> Column:
     q = (num - num % den) / den
     magnitude = q.cast("double") / F.lit(float(unit))
     exact = F.when(n > 0, F.when(s < 0, -magnitude).otherwise(magnitude))
+    large, count = _large_sum(x), F.count(F.when(~_non_finite(x), x))
+    exact = F.when(large.isNull(), exact).otherwise(
+        F.round((large + F.coalesce(s.cast("double"), F.lit(0.0))) / count, places))
     special = _special_sum(x)
     return F.when(special.isNotNull(), special).otherwise(exact)
 
@@ -89,7 +102,7 @@ def percentiles(
 ) -> Column:
     """Aggregate: array of observed-value percentiles (never interpolated).
 
-    The rank of each answer is within ``n / accuracy`` of the exact one; one
+    The rank of each answer is within ``2 * n / accuracy`` of the exact one; one
     sketch per group serves every probability. With ``nan_high`` (for floating
     columns) NaN ranks above every number: the sketch sees it as +infinity and
     an answer of +infinity is reported as NaN when the group held a NaN and no

@@ -18,7 +18,7 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
 def parse_int_key(text: Column | str) -> Column:
@@ -47,6 +47,6 @@ def split_csv_fields(line: Column | str, n: int) -> Column:
 
 
 def csv_field_count(line: Column | str) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counted."""
-    unquoted = F.regexp_replace(strip_line_end(line), '"[^"]*"', "")
+    """Number of comma-separated fields; commas inside a field that quotes enclose do not count."""
+    unquoted = F.regexp_replace(strip_line_end(line), '(^|,)"(?:[^"]|"")*+"(?=,|$)', "$1")
     return F.size(F.split(unquoted, ",", -1))

@@ -8,8 +8,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH = re.compile(r"^(\d{4})-(\d{2})$")
-_DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+_MONTH = re.compile(r"(\d{4})-(\d{2})")
+_DAY = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
 def event_date(ts: Column | str) -> Column:
@@ -38,7 +38,7 @@ def month_label(ts: Column | str) -> Column:
 
 def parse_month(month: str) -> dt.date:
     """First day of a ``YYYY-MM`` month; raises ``ValueError`` on anything else."""
-    m = _MONTH.match(month) if isinstance(month, str) else None
+    m = _MONTH.fullmatch(month) if isinstance(month, str) else None
     if not m or not 1 <= int(m.group(2)) <= 12:
         raise ValueError(f"month must be YYYY-MM, got {month!r}")
     return dt.date(int(m.group(1)), int(m.group(2)), 1)
@@ -48,7 +48,7 @@ def parse_day(day: str | dt.date) -> dt.date:
     """A ``YYYY-MM-DD`` day as a date; raises ``ValueError`` on anything else."""
     if isinstance(day, dt.date):
         return day
-    if not isinstance(day, str) or not _DAY.match(day):
+    if not isinstance(day, str) or not _DAY.fullmatch(day):
         raise ValueError(f"date must be YYYY-MM-DD, got {day!r}")
     return dt.date.fromisoformat(day)
 

@@ -107,7 +107,9 @@ def audit_keys(df: DataFrame, key: str = S.ZONE_KEY) -> DataFrame:
     ``duplicate_key`` (the parsed key is held by more than one row).
     """
     parsed = parse_int_key(key)
-    holders = F.count(F.lit(1)).over(Window.partitionBy(parsed))
+    # Rows without a usable key are spread out; only equal keys must meet.
+    spread = F.when(parsed.isNull(), F.xxhash64(*df.columns))
+    holders = F.count(F.lit(1)).over(Window.partitionBy(parsed, spread))
     issue = (
         F.when(F.col(key).isNull(), "null_key")
         .when(parsed.isNull(), "bad_key")

@@ -91,7 +91,7 @@ def silver_clean(spark: SparkSession, root: str, month: str | None = None) -> Da
     """Clean ``month`` (default: every month) into a silver table; returns its rows."""
     mart = _mart(spark)
     raw = tables.trip_records(spark, root)
-    cleaned = silver_plan.clean(raw, month).select(*S.SILVER_COLUMNS)
+    cleaned = silver_plan.clean(raw, month).select(*S.SILVER_COLUMNS).hint("rebalance", S.EVENT_DATE)
     replace_partitions(cleaned, mart.silver, S.EVENT_DATE)
     return read_table(spark, mart.silver, S.SILVER_SCHEMA).select(*S.SILVER_COLUMNS)
 
@@ -319,10 +319,14 @@ def reconcile_gold_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Every logged bronze load beside the row count of the file it names."""
+    """Every logged bronze load beside the row count of the file it names.
+
+    A CSV file's rows are its lines without the header and the empty ones.
+    """
+    lines = tables.trip_csv_lines(spark, root).where(
+        (F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
     files = tables.trip_records(spark, root).select(S.SOURCE_FILE).unionByName(
-        tables.legacy_trip_records(spark, root).select(S.SOURCE_FILE)
-    )
+        tables.legacy_trip_records(spark, root).select(S.SOURCE_FILE)).unionByName(lines.select(S.SOURCE_FILE))
     return audits.load_reconciliation(tables.bronze_loads(spark, root), files)
 
 

@@ -45,6 +45,16 @@ LOADS_SCHEMA = T.StructType(
 )
 
 
+STARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField(S.INGEST_MONTH, T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("undone", T.BooleanType()),
+    ]
+)
+
+
 @dataclass(frozen=True)
 class Layout:
     """Table folders of one trip mart under ``root`` (any Hadoop URI)."""
@@ -78,6 +88,15 @@ class Layout:
     def loads(self) -> str:
         return self._p("bronze_loads")
 
+    @property
+    def load_starts(self) -> str:
+        return self._p("bronze_load_starts")
+
+    @property
+    def silver_stream(self) -> str:
+        """Silver that a stream writes; batch jobs rebuild days, so they keep a table of their own."""
+        return self._p("silver_stream")
+
     @property
     def quarantine(self) -> str:
         return self._p("quarantine")

@@ -8,6 +8,7 @@ idempotent, so a stopped run resumes by running again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,17 @@ def record_gate(spark: SparkSession, layout: Layout, silver_month: DataFrame, mo
 def refresh_month(spark: SparkSession, layout: Layout, month: str, raw: DataFrame, listing: DataFrame,
                   lookup: DataFrame, log: DataFrame | None = None, system: str = S.SOURCE_SYSTEM,
                   at: dt.datetime | None = None, require_gate: bool = False,
-                  rebalance_silver: bool = False) -> DataFrame:
+                  rebalance_silver: bool = True) -> DataFrame:
     """Take month ``month`` from landing to gold; returns its per-zone gold rows.
 
     ``raw`` holds the delivered rows of the landing files with their file in
-    ``source_file``; only Parquet deliveries are loaded. With ``require_gate``
+    ``source_file``, and only the month's own are read if it also has
+    ``ingest_month``; only Parquet deliveries are loaded. With ``require_gate``
     a failed quality rule stops the run before gold is rebuilt; with
     ``rebalance_silver`` silver is written in files of the advisory size.
     """
+    if S.INGEST_MONTH in raw.columns:
+        raw = raw.where(F.col(S.INGEST_MONTH) == month)
     ingest(spark, layout, raw, listing, log, month=month, file_format="parquet", system=system, at=at or run_start())
     silver_month = run_silver(spark, layout, month, rebalance=rebalance_silver)
     results = record_gate(spark, layout, silver_month, month)
@@ -69,13 +73,15 @@ def landed_months(listing: DataFrame) -> list[str]:
     return sorted(r["m"] for r in months)
 
 
-def backfill(spark: SparkSession, layout: Layout, raw: DataFrame, listing: DataFrame, lookup: DataFrame,
+def backfill(spark: SparkSession, layout: Layout, raw: DataFrame | Callable[[str], DataFrame], listing: DataFrame, lookup: DataFrame,
              log: DataFrame | None = None, system: str = S.SOURCE_SYSTEM) -> DataFrame:
     """Refresh every landed month in month order; returns the full daily gold table.
 
+    ``raw`` gives a month's delivered rows, or holds those of all months.
+
     Restarting after a stop reloads nothing: each month's pending files exclude
     what earlier runs recorded.
     """
     for month in landed_months(listing):
-        refresh_month(spark, layout, month, raw, listing, lookup, log, system)
+        refresh_month(spark, layout, month, raw(month) if callable(raw) else raw, listing, lookup, log, system)
     return read_gold_daily(spark, layout)

@@ -91,13 +91,15 @@ def read_landing_parquet(spark: SparkSession, root: str, month: str, uri: str |
     """Every non-empty ``.parquet`` data file of one month folder, with the files' own schema.
 
     Zero-byte failed downloads, other extensions, hidden and marker files and
-    other months contribute nothing. Adds ``source_col`` with each row's file.
-    Returns None when the month has no Parquet data file.
+    other months contribute nothing. Columns that only some files hold are null
+    for the others; files whose types conflict are an error, and
+    :func:`read_landing_conformed` reads them. Adds ``source_col`` with each
+    row's file. Returns None when the month has no Parquet data file.
     """
     files = data_files(spark, month_dir(root, month), "parquet")
     if not files:
         return None
-    df = spark.read.parquet(*files)
+    df = spark.read.option("mergeSchema", True).parquet(*files)
     return df.withColumn(source_col, source_path(root, uri))
 
 
@@ -108,10 +110,16 @@ def read_landing_conformed(spark: SparkSession, root: str, month: str, target: T
     Files whose schemas merge (same types, columns possibly missing) are read
     as one relation; Spark merges their footers in one parallel job. When the
     types conflict, as between an older delivery with long ids and a newer one,
-    each file is read with its own schema and conformed before the union.
+    the files of each schema are read as one relation and conformed before the union.
     Returns None when the month has no Parquet data file.
     """
-    files = data_files(spark, month_dir(root, month), "parquet")
+    return read_conformed_files(spark, data_files(spark, month_dir(root, month), "parquet"), target, root, uri, source_col)
+
+
+def read_conformed_files(spark: SparkSession, files: list[str], target: T.StructType = S.RAW_SCHEMA,
+                         root: str | None = None, uri: str | None = None,
+                         source_col: str = S.SOURCE_FILE) -> DataFrame | None:
+    """The given Parquet files as :func:`read_landing_conformed` reads a month's; None without files."""
     if not files:
         return None
     try:
@@ -119,7 +127,10 @@ def read_landing_conformed(spark: SparkSession, root: str, month: str, target: T
     except Exception as e:
         if "CANNOT_MERGE_SCHEMAS" not in str(e):
             raise
-        parts = [spark.read.parquet(f) for f in files]
+        alike: dict[str, list[str]] = {}
+        for f in files:
+            alike.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+        parts = [spark.read.parquet(*same) for same in alike.values()]
     out = None
     for df in parts:
         df = conform(df.withColumn(source_col, source_path(root, uri)), target, keep=[source_col])

@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,34 +34,49 @@ def replace_partitions(df: DataFrame, table: str, by: Sequence[str] | str) -> No
     )
 
 
-def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
+def replace_partition(df: DataFrame, table: str, by: str, value: str) -> None:
+    """Replace the one partition ``by=value`` with ``df``, which may be empty."""
+    df.drop(by).write.mode("overwrite").parquet(_folder(table, by, value))
+
+
+def _folder(table: str, by: str, value: str) -> str:
+    return f"{table.rstrip('/')}/{by}={value}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(found)
+
+
+def is_streamed(spark: SparkSession, table: str) -> bool:
+    """Whether a stream writes ``table``; Spark then reads only the files in the stream's own log."""
+    return path_exists(spark, f"{table.rstrip('/')}/_spark_metadata")
+
+
+def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None,
+               may_be_missing: bool = False) -> DataFrame:
     """A partitioned table with partition values recovered from folder names.
 
-    With ``schema`` the columns come back with the declared types (a date
-    partition stays a date, a month label stays text) and a table that was never
-    written reads as empty instead of failing.
+    With ``schema`` the columns come back with the declared types: a date
+    partition stays a date, a month label stays text. A table that was never
+    written is an error, or empty if it ``may_be_missing``.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(table)
-    except AnalysisException:
-        if schema is None:
-            raise
+    if may_be_missing and not path_exists(spark, table):
         return spark.createDataFrame([], schema)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(table)
 
 
 def read_partition(spark: SparkSession, table: str, col: str, value: str,
                    schema: T.StructType | None = None) -> DataFrame:
-    """One partition by its folder; ``basePath`` keeps the partition column."""
-    reader = spark.read.option("basePath", table)
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(f"{table.rstrip('/')}/{col}={value}")
-    except AnalysisException:
-        if schema is None:
-            raise
+    """One partition by its folder; ``basePath`` keeps the partition column.
+
+    With ``schema``, a partition that a written table does not have is empty.
+    """
+    folder = _folder(table, col, value)
+    if schema is not None and path_exists(spark, table) and not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", table)
+    return (reader if schema is None else reader.schema(schema)).parquet(folder)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -88,3 +102,12 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`materialise` wrote in this run, once nothing reads it any more."""
+    spark = table.sparkSession
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        if folder.rsplit("/", 1)[1].startswith("tripmart-"):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)

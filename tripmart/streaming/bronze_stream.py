@@ -3,9 +3,9 @@
 The stream source is the landing folder's file listing (``binaryFile`` with the
 contents pruned, so only paths and lengths are read). Structured Streaming's
 checkpoint remembers which files it has offered; each micro-batch then appends
-the offered files that are still pending, conformed and stamped, and records
-them in the load log. A replayed micro-batch finds its files already in bronze
-and appends nothing, so a restart at any point loses and doubles nothing.
+the offered files that are still pending, conformed and stamped, and logs the
+load before and after. A replayed micro-batch first undoes what a stopped one
+left, so a restart at any point loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import schema as S
-from tripmart.operators.conform import conform, with_lineage
-from tripmart.plans.bronze import candidate_months, loaded_files, run_start
+from tripmart.operators.conform import with_lineage
+from tripmart.plans.bronze import begin_load, finish_load, loaded_files, run_start, undo_unfinished
 from tripmart.plans.layout import Layout
 from tripmart.sources.landing import (
     BINARY_FILE_SCHEMA,
@@ -25,25 +25,15 @@ from tripmart.sources.landing import (
     file_name,
     logical_path,
     pending_files,
+    read_conformed_files,
     read_landing_csv_files,
 )
-from tripmart.sources.storage import append_partitions, read_table
+from tripmart.sources.storage import append_partitions
 
 # Files offered to one micro-batch; bounds the per-batch file list.
 MAX_FILES_PER_TRIGGER = 200
 
 
-def _conformed_parquet(spark: SparkSession, physical: list[str], root: str, uri: str | None) -> DataFrame | None:
-    """Each Parquet file read with its own schema, then conformed by column name."""
-    out = None
-    for p in physical:
-        df = spark.read.parquet(p)
-        df = conform(df.withColumn("_file", logical_path(F.col("_metadata.file_path"), root, uri)), S.RAW_SCHEMA,
-                     keep=["_file"])
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
 def ingest_batch(spark: SparkSession, layout: Layout, offered: DataFrame, root: str, uri: str | None,
                  log: DataFrame | None, system: str) -> int:
     """Append the pending files among ``offered``; returns the number of files loaded.
@@ -53,20 +43,20 @@ def ingest_batch(spark: SparkSession, layout: Layout, offered: DataFrame, root:
     with spaces compares equal) and its ``length``. Only the offered file list,
     bounded by the trigger size, reaches the driver.
     """
+    undo_unfinished(spark, layout)
     at = run_start()
     listing = offered.select(logical_path(F.col("file_path"), root, uri).alias("file_path"),
                              F.col("length").alias("size_bytes"), F.col("path").alias("_physical"))
-    offered_months = candidate_months(listing)
-    pending = pending_files(listing, loaded_files(spark, layout, log, offered_months))
+    pending = pending_files(listing, loaded_files(spark, layout, log))
     rows = pending.join(listing.select("file_path", "_physical"), "file_path").collect()
     if not rows:
         return 0
+    files = spark.createDataFrame([(r["file_path"], r[S.INGEST_MONTH]) for r in rows],
+                                  f"file_path string, {S.INGEST_MONTH} string")
     parquet = [r["_physical"] for r in rows if r["file_format"] == "parquet"]
     csv = [r["_physical"] for r in rows if r["file_format"] == "csv"]
-    parts = []
-    pq = _conformed_parquet(spark, parquet, root, uri)
-    if pq is not None:
-        parts.append(pq)
+    started = begin_load(spark, layout, files, at)
+    parts = [read_conformed_files(spark, parquet, root=root, uri=uri, source_col="_file")] if parquet else []
     if csv:
         parts.append(read_landing_csv_files(spark, csv, root=root, uri=uri, source_col="_file"))
     body = parts[0]
@@ -75,17 +65,7 @@ def ingest_batch(spark: SparkSession, layout: Layout, offered: DataFrame, root:
     month = F.regexp_extract("_file", MONTH_IN_PATH, 1)
     stamped = with_lineage(body, month, system, at, source="_file").select(*S.BRONZE_COLUMNS)
     append_partitions(stamped, layout.bronze, S.INGEST_MONTH)
-    appended = read_table(spark, layout.bronze, S.BRONZE_SCHEMA).where(
-        F.col(S.INGEST_MONTH).isin(offered_months) & (F.col(S.INGESTED_AT) == F.lit(at).cast("timestamp"))
-    )
-    record = appended.groupBy(F.col(S.LINEAGE_FILE).alias("source_file"), S.INGEST_MONTH).agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
-    append_partitions(
-        record.select("source_file", S.INGEST_MONTH, F.lit(at).cast("timestamp").alias("loaded_at"), "row_count"),
-        layout.loads,
-        S.INGEST_MONTH,
-    )
+    finish_load(spark, layout, started, at)
     return len(rows)
 
 

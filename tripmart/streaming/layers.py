@@ -22,7 +22,7 @@ from tripmart.operators.metrics import TRIP_MEASURES, summarise
 from tripmart.plans.gold import labelled_trips
 from tripmart.plans.layout import GOLD_DAILY_SCHEMA, GOLD_ZONE_SCHEMA, SILVER_TABLE_SCHEMA
 from tripmart.plans.silver import clean
-from tripmart.sources.storage import materialise, read_table, replace_partitions
+from tripmart.sources.storage import discard, is_streamed, materialise, path_exists, read_table, replace_partitions
 
 MAX_FILES_PER_TRIGGER = 200
 
@@ -38,7 +38,12 @@ def _trigger(writer, available_now: bool):
 
 def start_silver_stream(spark: SparkSession, bronze: str, silver: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Clean bronze rows into silver as they arrive; late rows are dropped on arrival."""
+    """Clean bronze rows into silver as they arrive; late rows are dropped on arrival.
+
+    ``silver`` is a table of the stream's own: Spark reads only what the stream wrote there.
+    """
+    if path_exists(spark, silver) and not is_streamed(spark, silver):
+        raise ValueError(f"{silver} is written by batch jobs; stream into a table of its own")
     rows = clean(read_stream(spark, bronze, S.BRONZE_SCHEMA)).select(*SILVER_TABLE_SCHEMA.fieldNames())
     writer = (
         rows.writeStream.format("parquet")
@@ -58,10 +63,12 @@ def upsert_days(batch: DataFrame, gold: str, keys: Sequence[str], schema, stagin
     """
     spark = batch.sparkSession
     days = batch.select(S.EVENT_DATE).distinct()
-    current = read_table(spark, gold, schema).join(days, S.EVENT_DATE, "left_semi")
+    current = read_table(spark, gold, schema, may_be_missing=True).join(days, S.EVENT_DATE, "left_semi")
     unchanged = current.join(batch.select(*keys), list(keys), "left_anti")
     merged = unchanged.unionByName(batch.select(*schema.fieldNames()))
-    replace_partitions(materialise(merged, staging), gold, S.EVENT_DATE)
+    staged = materialise(merged, staging)
+    replace_partitions(staged, gold, S.EVENT_DATE)
+    discard(staged)
 
 
 def _start_gold(updates: DataFrame, gold: str, keys: Sequence[str], schema, checkpoint: str,
@@ -69,7 +76,7 @@ def _start_gold(updates: DataFrame, gold: str, keys: Sequence[str], schema, chec
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert_days(batch, gold, keys, schema, f"{checkpoint}/staging/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
+            upsert_days(batch, gold, keys, schema, f"{checkpoint}/staging/tripmart-batch-{batch_id}-{uuid.uuid4().hex[:8]}")
         finally:
             batch.unpersist()
 
@@ -77,18 +84,26 @@ def _start_gold(updates: DataFrame, gold: str, keys: Sequence[str], schema, chec
     return _trigger(writer, available_now).start()
 
 
+def _silver_rows(spark: SparkSession, silver: str, append_only: bool) -> DataFrame:
+    """New silver rows; a table that may be rebuilt is refused, as its old rows would count again."""
+    if not (append_only or is_streamed(spark, silver)):
+        raise ValueError(f"{silver} is not written by a stream; pass append_only=True if its days are never rebuilt")
+    return read_stream(spark, silver, SILVER_TABLE_SCHEMA)
+
+
 def start_gold_daily_stream(spark: SparkSession, silver: str, gold: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, append_only: bool = False) -> StreamingQuery:
     """Maintain the ten daily measures; each batch rewrites the days it changed."""
-    rows = read_stream(spark, silver, SILVER_TABLE_SCHEMA)
+    rows = _silver_rows(spark, silver, append_only)
     updates = summarise(rows, [S.EVENT_DATE], TRIP_MEASURES)
     return _start_gold(updates, gold, [S.EVENT_DATE], GOLD_DAILY_SCHEMA, checkpoint, available_now)
 
 
 def start_gold_zone_stream(spark: SparkSession, silver: str, lookup: DataFrame, gold: str, checkpoint: str,
-                           available_now: bool = True, keys: Sequence[str] = tuple(S.PICKUP_LABELS)) -> StreamingQuery:
+                           available_now: bool = True, keys: Sequence[str] = tuple(S.PICKUP_LABELS),
+                           append_only: bool = False) -> StreamingQuery:
     """Maintain per-day, per-zone measures; the lookup is a static broadcast side."""
-    rows = labelled_trips(read_stream(spark, silver, SILVER_TABLE_SCHEMA), lookup)
+    rows = labelled_trips(_silver_rows(spark, silver, append_only), lookup)
     updates = summarise(rows, [S.EVENT_DATE, *keys], TRIP_MEASURES)
     return _start_gold(updates, gold, [S.EVENT_DATE, *keys], GOLD_ZONE_SCHEMA, checkpoint, available_now)
 

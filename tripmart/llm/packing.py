@@ -106,3 +106,12 @@ def parts(texts: pa.ChunkedArray) -> Iterator[pa.Array]:
     """The texts of a group in slices of bounded size."""
     for piece in texts.chunks:
         yield from hashing.slices(piece)
+
+
+def nullable(kind: pa.DataType) -> pa.DataType:
+    """The type with nulls allowed at every level, as Spark expects it back."""
+    if pa.types.is_struct(kind):
+        return pa.struct([pa.field(f.name, nullable(f.type)) for f in kind])
+    if pa.types.is_list(kind):
+        return pa.list_(nullable(kind.value_type))
+    return kind

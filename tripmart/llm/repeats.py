@@ -86,7 +86,8 @@ def without_repeats(docs: DataFrame, *, text: str = "text", span: int = SPAN, co
         result = pa.StructArray.from_arrays(
             [pa.array(left, pa.string()), pa.array(counts, pa.int64()), pa.array(gone, pa.int64())],
             ["text", "n_words", "n_removed"])
-        return texts.drop_columns(["chunk", "text"]).append_column("result", result)
+        rest = texts["rest"].cast(packing.nullable(texts["rest"].type))
+        return pa.table([rest, result], names=["rest", "result"])
 
     dealt = docs.select(own.alias("chunk"), F.col(text).alias("text"))
     asked = dealt.mapInArrow(probes, packing.PACKED)

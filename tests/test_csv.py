@@ -8,6 +8,7 @@ import math
 import re
 
 from tests.compare import assert_same_rows
+from tripmart.operators.audits import malformed_csv_lines
 from tripmart import schema as S
 from tripmart.plans import catalog
 from tripmart.sources import tables
@@ -74,3 +75,14 @@ def test_csv_rows_match_brute_force(spark, sf001):
         expected.append(tuple(_value(t, k) for t, k in zip(padded, kinds)) + (path,))
     got = catalog.delivered_csv_rows(spark, sf001).select(*S.RAW_COLUMNS, S.SOURCE_FILE).collect()
     assert_same_rows(got, expected, "csv rows")
+
+
+def test_numbers_and_quotes_that_the_parser_bends(spark):
+    """Made-up lines: the parser would take these spellings, and quotes inside a field enclose nothing."""
+    row = "2,2024-03-05 20:26:23,2024-03-05 20:37:03,1,2.73,1,N,126,44,1,14.92,0.0,0.5,0.0,0.0,1.0,18.92,2.5,0.0"
+    cases = {row: None, row.replace("2.73", "Inf"): None, row.replace(",N,", ',"a,b",'): None}
+    cases |= {row.replace("2.73", bad): "bad_value" for bad in ("1.5d", "1.5f", " 1.5", "0x1p3", "Infinity")}
+    cases[row.replace(",N,", ',N"x,y"z,')] = "field_count"
+    lines = spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(cases)], "source_file string, line_no long, line string")
+    found = {r.line_no: r.problem for r in malformed_csv_lines(lines).collect()}
+    assert found == {i + 2: problem for i, problem in enumerate(cases.values()) if problem}

@@ -79,22 +79,26 @@ def test_percentiles_are_observed_values(spark):
     assert p[0] == 1.0 and math.isnan(p[1])
 
 
-def test_percentile_rank_error_within_bound(spark):
-    """Against a brute-force rank on 50,000 values the answer is within n/10000 ranks."""
-    n = 50_000
-    df = spark.range(n).select(((F.col("id") * 7919) % n).cast("double").alias("x")).repartition(8)
+@pytest.mark.parametrize("tasks", [4, 16])
+@pytest.mark.parametrize("n", [6_000, 9_900, 19_000, 29_000])
+def test_percentile_rank_error_within_bound(spark, n, tasks):
+    """Against a brute-force rank the answer is within n/10000 ranks, also where partial sketches merge."""
+    df = spark.range(n).select(((F.col("id") * 7919) % n).cast("double").alias("x")).repartition(tasks)
     p = df.agg(percentiles("x", [0.5, 0.95, 0.99]).alias("p")).first().p
     for prob, got in zip([0.5, 0.95, 0.99], p):
-        exact_rank = math.ceil(prob * n)
-        got_rank = int(got) + 1
-        assert abs(got_rank - exact_rank) <= n / 10_000
+        assert abs(int(got) + 1 - prob * n) <= max(1, n / 10_000)
+
+
+def test_large_amounts_add_up(spark):
+    df = spark.createDataFrame([(1e19,), (2.5,), (None,), (3e19,)], "x double")
+    assert tuple(df.agg(exact_sum("x", 2), exact_mean("x", 2)).first()) == pytest.approx((4e19, 4e19 / 3))
 
 
 def test_parse_int_key(spark):
-    vals = [" 42", "42", "+7", "-3", "1.5", "abc", "", None, "99999999999", "4 2"]
+    vals = [" 42", "42", "+7", "-3", "1.5", "abc", "", None, "99999999999", "4 2", "42\n"]
     df = spark.createDataFrame([(v,) for v in vals], "k string")
     got = [r.k for r in df.select(parse_int_key("k").alias("k")).collect()]
-    assert got == [42, 42, 7, -3, None, None, None, None, None, None]
+    assert got == [42, 42, 7, -3, None, None, None, None, None, None, None]
 
 
 def test_parse_csv_line_by_position(spark):

@@ -87,10 +87,15 @@ def test_enrich_keeps_every_trip_and_fills_unknown(spark, zones):
     assert "BroadcastHashJoin" in plan_text(joined)
 
 
+def _hints(df) -> str:
+    """The analysed plan, which names broadcast hints; Spark may still broadcast a tiny table by itself."""
+    return df._jdf.queryExecution().analyzed().toString()
+
+
 def test_enrich_without_broadcast_beyond_bound(spark, zones):
     trips = spark.createDataFrame([(1,), (3,)], "PULocationID int")
     joined = dimensions.enrich(trips, dimensions.zone_lookup(zones), max_broadcast_rows=0)
-    assert joined.count() == 2
+    assert joined.count() == 2 and "ResolvedHint" not in _hints(joined)
 
 
 def test_unmatched_keys(spark, zones):
@@ -136,4 +141,5 @@ def test_broadcast_bound_counts_rows_and_bytes(spark, zones):
     wide = dimensions.checked_broadcast(lookup, max_bytes=size - 1)
     trips = spark.createDataFrame([(1,), (3,)], "PULocationID int")
     assert dimensions.enrich(trips, lookup, max_broadcast_rows=0).count() == 2
-    assert wide.count() == 7
+    assert wide.count() == 7 and "ResolvedHint" not in _hints(wide)
+    assert "ResolvedHint" in _hints(dimensions.checked_broadcast(lookup, max_bytes=size))

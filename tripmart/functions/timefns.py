@@ -58,3 +58,22 @@ def month_bounds(month: str) -> tuple[dt.date, dt.date]:
     first = parse_month(month)
     nxt = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
     return first, nxt
+
+
+def micros(ts: Column | str) -> Column:
+    """A wall-clock timestamp as microseconds since 1970, every day having 24 hours."""
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (day * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), F.col(ts) if isinstance(ts, str) else ts) * 1_000_000).cast("long")
+
+
+def hour_index(at: Column | str) -> Column:
+    """The clock hour that holds a time from :func:`micros`, counted from 1970."""
+    return F.floor((F.col(at) if isinstance(at, str) else at) / F.lit(3_600_000_000)).cast("long")
+
+
+def hour_start(hour: Column | str) -> Column:
+    """The wall-clock time at which an hour from :func:`hour_index` begins."""
+    hour = F.col(hour) if isinstance(hour, str) else hour
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hour / 24).cast("int"))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.pmod(hour, F.lit(24)).cast("int"))

@@ -140,3 +140,15 @@ def malformed_csv_lines(lines: DataFrame, schema=S.RAW_SCHEMA, line_col: str = "
     problem = F.when(count != n, "field_count").when(bad, "bad_value")
     out = body.select(F.col(file_col), F.col(line_no), count.alias("field_count"), problem.alias("problem"))
     return out.where(F.col("problem").isNotNull())
+
+
+def stale_days(layers: dict[str, DataFrame], current: DataFrame, day: str = S.EVENT_DATE) -> DataFrame:
+    """Days that a layer still stores although ``current`` silver has no row for them, with their row counts.
+
+    A rerun replaces only days that it has rows for, so a day lost from a delivery stays behind.
+    """
+    stored = None
+    for name, table in layers.items():
+        rows = table.groupBy(day).agg(F.count("*").alias("stored_rows")).select(F.lit(name).alias("layer"), day, "stored_rows")
+        stored = rows if stored is None else stored.union(rows)
+    return stored.join(current.select(day).distinct(), day, "left_anti").select("layer", day, "stored_rows")

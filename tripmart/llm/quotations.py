@@ -77,10 +77,12 @@ def conversations(messages: DataFrame, *, message_id: str = "message_id", sent:
                                F.lit(1).alias("depth"), F.lit(True).alias("moved")), "parents")
     discard(parts)
     while not ups.where("moved").isEmpty():
+        # Only messages whose thread may start further up take part in the next round.
         above = ups.select(F.col("id").alias("up"), F.col("up").alias("beyond"), F.col("depth").alias("more"))
-        higher = stage(ups.join(above, "up", "left").select(
+        jumped = ups.where("moved").join(above, "up", "left").select(
             "id", "parent", F.coalesce("beyond", "up").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("beyond").isNotNull().alias("moved")), "parents")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("beyond").isNotNull().alias("moved"))
+        higher = stage(ups.where("not moved").select("id", "parent", "up", "depth", "moved").union(jumped), "parents")
         discard(ups)
         ups = higher
     written = F.array_join(F.transform(F.filter(passages(F.col(body)), lambda p: p["level"] == 0), lambda p: p["text"]), "\n\n")

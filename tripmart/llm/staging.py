@@ -6,7 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.sources.storage import materialise, scratch_path
+from tripmart.sources.storage import discard, materialise, scratch_path
+
+__all__ = ["discard", "stage"]
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,15 +31,3 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     with _shuffle_files_removed(df.sparkSession):
         return materialise(df, scratch_path(df.sparkSession, name))
-
-
-def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``stage`` wrote in this run and that nothing reads any more."""
-    for table in tables:
-        spark = table.sparkSession
-        jvm = spark.sparkContext._jvm
-        folders = {f.rsplit("/", 1)[0] for f in table.inputFiles()}
-        for folder in folders:
-            if "/tripmart-" in folder:
-                path = jvm.org.apache.hadoop.fs.Path(folder)
-                path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -233,6 +234,26 @@ def test_licenses_are_found_with_edits(spark):
     assert 0.9 < found[0][0].coverage < 1 and (found[1][0].start, found[1][0].end) == (1, 8)
 
 
+GPL = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+       "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+
+
+def _licenses(*texts):
+    """The licenses of every text, in order of position."""
+    index = licenses.TemplateIndex(licenses.templates())
+    return [[m["license"] for m in found] for found in index.find(pa.array(texts, pa.string()))]
+
+
+def test_licenses_are_told_from_their_neighbours():
+    """Notices that differ from a neighbour's in one or two words."""
+    assert "GPL-3.0" not in sum(_licenses(
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        GPL.format("General", 2), GPL.format("Lesser General", 3)), [])
+    assert not {"CC-BY-4.0", "CC-BY-SA-4.0"} & set(sum(_licenses("Licensed under CC BY-ND 4.0.", "Licensed under CC BY 3.0."), []))
+    assert _licenses(GPL.format("General", 3), "Licensed under CC BY 4.0.") == [["GPL-3.0"], ["CC-BY-4.0"]]
+
+
 def test_toxicity_on_texts_kept_out_of_training(spark):
     """Made-up insults in two languages mark the toxic texts."""
     rnd = random.Random(9)

@@ -3,6 +3,10 @@
 Every template is reduced to winnowed fingerprints, the smallest word-run hash in each window, and
 an inverted index from fingerprint to template picks candidates. A banded alignment of the words
 then tells how much of the template a document holds, and where.
+
+The words that tell a license from its neighbours, such as its name and version, stand between double
+braces in a template. They must follow each other in the text as they do there, with nothing between
+them: "CC BY-ND 4.0" is not "CC BY 4.0".
 """
 
 from __future__ import annotations
@@ -49,8 +53,14 @@ class TemplateIndex:
 
     def __init__(self, texts: Mapping[str, str]):
         self.names = list(texts)
-        words = hashing.words(pa.array([texts[n] for n in self.names], pa.string()), hashing.ALPHANUMERIC)
+        parts = [re.split(r"\{\{|\}\}", texts[n]) for n in self.names]
+        words = hashing.words(pa.array([" ".join(p) for p in parts], pa.string()), hashing.ALPHANUMERIC)
         self.words = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+        #: First word and end of each marked part, by template.
+        self.marked: list[list[tuple[int, int]]] = []
+        for own in parts:
+            ends = np.cumsum(hashing.words(pa.array(own, pa.string()), hashing.ALPHANUMERIC).counts()).tolist()
+            self.marked.append(list(zip(ends[::2], ends[1::2])))
         self.posts: dict[int, list[tuple[int, int]]] = defaultdict(list)
         runs = words.rolling(GRAM)
         for t, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
@@ -83,17 +93,35 @@ class TemplateIndex:
             if k == len(offsets) or offsets[k] - offsets[k - 1] > BAND:
                 low, high = offsets[first] - BAND, offsets[k - 1] + BAND
                 first = k
-                matched, start, end = _align(whole, text, low, high)
-                if matched >= COVERAGE * len(whole):
+                held = [(a, b, _places(text, whole[a:b])) for a, b in self.marked[template]]
+                if not all(((low <= at - a) & (at - a <= high)).any() for a, _, at in held):
+                    continue
+                matched, start, end = _align(whole, text, low, high, held)
+                if matched >= COVERAGE * len(whole) and all(((start <= at) & (at + b - a <= end)).any() for a, b, at in held):
                     yield {"license": self.names[template].split(".")[0].replace("_", "."), "coverage": matched / len(whole),
                            "matched": matched, "start": start, "end": end}
 
 
-def _align(template: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
+def _places(text: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Where the words of ``part`` follow each other in the text."""
+    at = np.flatnonzero(text[:max(0, len(text) - len(part) + 1)] == part[0])
+    for k in range(1, len(part)):
+        at = at[text[at + k] == part[k]]
+    return at
+
+
+def _align(template: np.ndarray, text: np.ndarray, low: int, high: int,
+           held: list[tuple[int, int, np.ndarray]]) -> tuple[int, int, int]:
     """Longest common subsequence of words within a band of diagonals: its length and span in the text.
 
     Cell ``d`` of a row stands for text position ``row + low + d``. Rows go over the template.
+    Template words ``a`` to ``b`` of each ``held`` match only where all of them stand together.
     """
+    together = {}
+    for a, b, at in held:
+        for row in range(a, b):
+            together[row] = np.zeros(len(text), bool)
+            together[row][at + row - a] = True
     width = high - low + 1
     best = np.zeros(width + 1, np.int64)
     begin = np.full(width + 1, len(text), np.int64)
@@ -102,7 +130,7 @@ def _align(template: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple
         places = np.arange(row + low, row + low + width)
         inside = (places >= 0) & (places < len(text))
         same = np.zeros(width, bool)
-        same[inside] = text[places[inside]] == word
+        same[inside] = together[row][places[inside]] if row in together else text[places[inside]] == word
         # From the row above: the same diagonal is a step on both sides, the next one skips a template word.
         score, start, end = best[:-1] + same, begin[:-1].copy(), finish[:-1].copy()
         start[same] = np.minimum(start[same], places[same])
@@ -131,7 +159,7 @@ def with_licenses(docs: DataFrame, known: Mapping[str, str] | None = None, *, te
     """``docs`` with ``column``: the licenses found, how much of each template, and its span in words.
 
     ``known`` maps license names to template texts (see ``templates``). Words are runs of letters
-    and digits in any case. Templates of fewer than three words find nothing. Null and empty texts
+    and digits in any case; those between ``{{`` and ``}}`` must stand together. Templates of fewer than three words find nothing. Null and empty texts
     hold no license. A column already named ``column`` is replaced.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates() if known is None else known))

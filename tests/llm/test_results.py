@@ -254,6 +254,13 @@ def test_licenses_are_told_from_their_neighbours():
     assert _licenses(GPL.format("General", 3), "Licensed under CC BY 4.0.") == [["GPL-3.0"], ["CC-BY-4.0"]]
 
 
+def test_every_template_finds_its_own_license():
+    known = {name: re.sub(r"\{\{|\}\}", "", text) for name, text in licenses.templates().items()}
+    found = _licenses(*known.values())
+    assert {n: f for n, f in zip(known, found) if f != [n.split(".")[0].replace("_", ".")]} == {}
+    assert {"MPL-2.0", "EPL-2.0", "AGPL-3.0", "Unlicense", "CC0-1.0", "Zlib", "GPL-2.0", "LGPL-2.1"} <= set(sum(found, []))
+
+
 def test_toxicity_on_texts_kept_out_of_training(spark):
     """Made-up insults in two languages mark the toxic texts."""
     rnd = random.Random(9)

@@ -25,7 +25,8 @@ from tripmart.llm import hashing
 
 #: Words of a run, and runs of a window that keeps one fingerprint; short templates keep every run.
 GRAM, WINDOW = 3, 4
-#: Words that the alignment may drift from the diagonal, for insertions and deletions.
+#: Words that the alignment may drift from the diagonal, for insertions and deletions; long templates allow
+#: as many as a match may lack.
 BAND = 8
 #: Least share of a template's words that a match must cover.
 COVERAGE = 0.8
@@ -89,9 +90,12 @@ class TemplateIndex:
     def _aligned(self, text: np.ndarray, template: int, offsets: list[int]) -> Iterator[dict]:
         """One alignment for each run of anchors whose offsets drift by no more than the band."""
         whole, first = self.words[template], 0
+        band = max(BAND, int((1 - COVERAGE) * len(whole)))
+        if len(text) < COVERAGE * len(whole):
+            return
         for k in range(1, len(offsets) + 1):
-            if k == len(offsets) or offsets[k] - offsets[k - 1] > BAND:
-                low, high = offsets[first] - BAND, offsets[k - 1] + BAND
+            if k == len(offsets) or offsets[k] - offsets[k - 1] > band:
+                low, high = offsets[first] - band, offsets[k - 1] + band
                 first = k
                 held = [(a, b, _places(text, whole[a:b])) for a, b in self.marked[template]]
                 if not all(((low <= at - a) & (at - a <= high)).any() for a, _, at in held):

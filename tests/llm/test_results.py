@@ -261,6 +261,18 @@ def test_every_template_finds_its_own_license():
     assert {"MPL-2.0", "EPL-2.0", "AGPL-3.0", "Unlicense", "CC0-1.0", "Zlib", "GPL-2.0", "LGPL-2.1"} <= set(sum(found, []))
 
 
+def test_adjacent_notices_are_all_found():
+    """A made-up list of notices that follow each other closely."""
+    names = ["CC BY-SA 4.0", "CC BY 4.0", "CC BY 4.0", "CC BY-NC 4.0"] * 50
+    assert _licenses("Released under the MIT License. Released under the MIT License.",
+                     "Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0.",
+                     "Licensed under CC BY 4.0. Released under the MIT License. " * 20,
+                     "Licensed under the MIT License or Apache License 2.0.",
+                     " ".join(f"Licensed under {n}." for n in names)) == [
+        ["MIT", "MIT"], ["CC-BY-SA-4.0", "CC-BY-4.0"], ["CC-BY-4.0", "MIT"] * 20, ["MIT", "Apache-2.0"],
+        [n.replace("CC BY", "CC-BY").replace(" 4", "-4") for n in names]]
+
+
 def test_toxicity_on_texts_kept_out_of_training(spark):
     """Made-up insults in two languages mark the toxic texts."""
     rnd = random.Random(9)

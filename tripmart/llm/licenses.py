@@ -11,6 +11,8 @@ them: "CC BY-ND 4.0" is not "CC BY 4.0".
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -81,29 +83,81 @@ class TemplateIndex:
         for text, at, mark in zip(owner.tolist(), starts[hit].tolist(), hashes[hit].tolist()):
             for template, place in self.posts[mark]:
                 anchors[text, template].append(at - int(words.bounds[text]) - place)
-        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        bands: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for (text, template), offsets in anchors.items():
-            own = words.hashes[words.bounds[text]:words.bounds[text + 1]]
-            found[text] += self._aligned(own, template, sorted(offsets))
-        return [_best(matches) for matches in found]
-
-    def _aligned(self, text: np.ndarray, template: int, offsets: list[int]) -> Iterator[dict]:
-        """One alignment for each run of anchors whose offsets drift by no more than the band."""
-        whole, first = self.words[template], 0
-        band = max(BAND, int((1 - COVERAGE) * len(whole)))
-        if len(text) < COVERAGE * len(whole):
-            return
+            bands[text] += ((template, *ends) for ends in self._bands(template, sorted(offsets)))
+        return [self._matches(words.hashes[words.bounds[t]:words.bounds[t + 1]], bands[t]) if t in bands else []
+                for t in range(len(texts))]
+
+    def _bands(self, template: int, offsets: list[int]) -> Iterator[tuple[int, int]]:
+        """First and last diagonal around each run of anchors whose offsets drift by no more than the band."""
+        band, first = max(BAND, int((1 - COVERAGE) * len(self.words[template]))), 0
         for k in range(1, len(offsets) + 1):
             if k == len(offsets) or offsets[k] - offsets[k - 1] > band:
-                low, high = offsets[first] - band, offsets[k - 1] + band
+                yield offsets[first] - band, offsets[k - 1] + band
                 first = k
-                held = [(a, b, _places(text, whole[a:b])) for a, b in self.marked[template]]
-                if not all(((low <= at - a) & (at - a <= high)).any() for a, _, at in held):
-                    continue
-                matched, start, end = _align(whole, text, low, high, held)
-                if matched >= COVERAGE * len(whole) and all(((start <= at) & (at + b - a <= end)).any() for a, b, at in held):
-                    yield {"license": self.names[template].split(".")[0].replace("_", "."), "coverage": matched / len(whole),
-                           "matched": matched, "start": start, "end": end}
+
+    def _matches(self, text: np.ndarray, bands: list[tuple[int, int, int]]) -> list[dict]:
+        """Matches that do not claim the same words, those with the most matched words first, in order of position.
+
+        A notice claims only its marked words, since "Licensed under MIT or Apache 2.0" states two
+        licenses with one verb. A match ends the search only for its own words: the template is
+        aligned again on the text before and after them, or before and after the better match that
+        already holds them.
+        """
+        kept: list[dict] = []
+        queue: list[tuple] = []
+        held = {t: [(a, b, _places(text, self.words[t][a:b])) for a, b in self.marked[t]] for t in {t for t, _, _ in bands}}
+
+        def search(template: int, low: int, high: int, since: int, until: int) -> None:
+            match = self._aligned(text, template, low, high, since, until, held[template])
+            if match and not all(((match["start"] <= at) & (at + b - a <= match["end"])).any() for a, b, at in held[template]):
+                search(template, low, high, since, match["start"])
+                search(template, low, high, match["end"], until)
+            elif match:
+                match["claim"] = match["start"], match["end"]
+                if held[template] and len(self.words[template]) <= 4 * WINDOW:
+                    last = [(int(at[at + b - a <= match["end"]][-1]), b - a) for a, b, at in held[template]]
+                    match["claim"] = min(at for at, _ in last), max(at + size for at, size in last)
+                rank = -match["matched"], -match["coverage"], match["end"] - match["start"], match["start"], match["license"]
+                heapq.heappush(queue, (*rank, next(order), match, (template, low, high), since, until))
+
+        order = itertools.count()
+        for band in bands:
+            search(*band, 0, len(text))
+        while queue:
+            *_, match, band, since, until = heapq.heappop(queue)
+            start, end = match["start"], match["end"]
+            claimed = [k["claim"] for k in kept if _overlap(k["claim"], match["claim"])]
+            claimed += [(k["start"], k["end"]) for k in kept
+                        if k["license"] == match["license"] and _overlap((k["start"], k["end"]), (start, end))]
+            if claimed:
+                start, end = claimed[0]
+            else:
+                kept.append(match)
+            search(*band, since, start)
+            search(*band, end, until)
+        return sorted(kept, key=lambda m: (m["start"], m["end"]))
+
+    def _aligned(self, text: np.ndarray, template: int, low: int, high: int, since: int, until: int,
+                 held: list[tuple[int, int, np.ndarray]]) -> dict | None:
+        """The best alignment of a template within a band and words ``since`` to ``until``, if it covers enough."""
+        whole = self.words[template]
+        low, high = max(low, since - len(whole)), min(high, until)
+        if min(until, high + len(whole)) - max(since, low) < COVERAGE * len(whole):
+            return None
+        inside = [(a, b, at[(since <= at) & (at + b - a <= until)] - since) for a, b, at in held]
+        if not all(((low <= at + since - a) & (at + since - a <= high)).any() for a, _, at in inside):
+            return None
+        matched, start, end = _align(whole, text[since:until], low - since, high - since, inside)
+        if matched < COVERAGE * len(whole):
+            return None
+        return {"license": self.names[template].split(".")[0].replace("_", "."), "coverage": matched / len(whole),
+                "matched": matched, "start": start + since, "end": end + since}
+
+
+def _overlap(a: tuple[int, int], b: tuple[int, int]) -> bool:
+    return a[0] < b[1] and b[0] < a[1]
 
 
 def _places(text: np.ndarray, part: np.ndarray) -> np.ndarray:
@@ -145,19 +199,12 @@ def _align(template: np.ndarray, text: np.ndarray, low: int, high: int,
         lead = np.maximum.accumulate(score)
         source = np.maximum.accumulate(np.where(score == lead, np.arange(width), 0))
         best[:-1], begin[:-1], finish[:-1] = lead, start[source], end[source]
-    at = int(best[:-1].argmax())
+    # Of several equal matches the middle one, so that searching on both sides of it halves the text.
+    equal = np.flatnonzero(best[:-1] == best[:-1].max())
+    at = int(equal[len(equal) // 2])
     return int(best[at]), int(begin[at]), int(finish[at])
 
 
-def _best(matches: list[dict]) -> list[dict]:
-    """Matches that do not overlap, those with the most matched words first, in order of position."""
-    kept: list[dict] = []
-    for m in sorted(matches, key=lambda m: (-m["matched"], -m["coverage"], m["start"], m["license"])):
-        if all(m["end"] <= k["start"] or k["end"] <= m["start"] for k in kept):
-            kept.append(m)
-    return sorted(kept, key=lambda m: m["start"])
-
-
 def with_licenses(docs: DataFrame, known: Mapping[str, str] | None = None, *, text: str = "text",
                   column: str = "licenses") -> DataFrame:
     """``docs`` with ``column``: the licenses found, how much of each template, and its span in words.

@@ -138,6 +138,16 @@ def test_boilerplate_lines_go_and_copies_do_not_count(spark):
     assert left.select(quality.without_lines(F.col("text"), F.col("lines"))).first()[0] == "own text number xxxx"
 
 
+def test_lines_of_many_texts_are_boilerplate_on_a_large_host(spark):
+    """A made-up host of 30,000 texts, 1,200 of which (4 %) share a banner; 600 share another line."""
+    own = F.concat(F.lit("own text number "), F.col("id"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    line = F.when(F.col("id") < 1200, "subscribe to our newsletter now and here").when(F.col("id") < 1800, "see also the other pages of ours")
+    docs = spark.range(30_000).select("id", F.concat_ws("\n", own, line).alias("text"), F.lit("a").alias("source"))
+    rated = quality.with_line_quality(docs)
+    assert rated.where("quality.boilerplate_words > 0").agg(F.count("*"), F.max("id")).first() == (1200, 1199)
+    assert rated.where("not quality.kept").count() == 1200
+
+
 def _pii(text):
     """Base spans as plain regular expressions find them."""
     def luhn(digits):

@@ -15,6 +15,8 @@ from tripmart.llm.staging import stage
 
 #: A line is boilerplate once it stands in this many texts of its host and in this share of them.
 LEAST_TEXTS, LEAST_SHARE = 10, 0.05
+#: A line in this many texts is boilerplate whatever its share, as hosts may have millions of texts.
+SURE_TEXTS = 1000
 #: A document is rejected if less than this share of its words is outside boilerplate lines.
 LEAST_LEFT = 0.5
 
@@ -69,7 +71,7 @@ def without_lines(text: Column, hashes: Column) -> Column:
 
 
 def with_line_quality(docs: DataFrame, *, text: str = "text", host: str = "source", least_texts: int = LEAST_TEXTS,
-                      least_share: float = LEAST_SHARE, least_left: float = LEAST_LEFT,
+                      least_share: float = LEAST_SHARE, sure_texts: int = SURE_TEXTS, least_left: float = LEAST_LEFT,
                       column: str = "quality") -> DataFrame:
     """``docs`` without the text, with ``column``: its measures, its boilerplate lines and the verdict.
 
@@ -96,7 +98,7 @@ def with_line_quality(docs: DataFrame, *, text: str = "text", host: str = "sourc
     sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
     frequent = (texts.select("host", F.explode(F.array_distinct("hashes")).alias("hash"))
                 .groupBy("host", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") >= least_texts)
-                .join(sizes, "host").where(F.col("holders") >= least_share * F.col("texts")).select("host", "hash"))
+                .join(sizes, "host").where(F.col("holders") >= F.least(least_share * F.col("texts"), F.lit(sure_texts))).select("host", "hash"))
     marked = (rows.select("row", "host", F.explode("lines").alias("line"))
               .select("row", "host", "line.hash", "line.words").join(frequent, ["host", "hash"])
               .groupBy("row").agg(F.collect_set("hash").alias("boilerplate"), F.sum("words").alias("words")))

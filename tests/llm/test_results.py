@@ -133,6 +133,8 @@ def test_boilerplate_lines_go_and_copies_do_not_count(spark):
     rated = quality.with_line_quality(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
     kept = {r.doc_id: r.quality.kept for r in rated}
     assert not kept.pop(200) and all(kept.values())
+    texts = {r.doc_id: r.quality.text for r in rated}
+    assert (texts[3], texts[100], texts[200], texts[201]) == ("own text number xxxx", "the same article again and again", "", banner)
     lines = next(r.quality.boilerplate for r in rated if r.doc_id == 3)
     left = spark.createDataFrame([(rows[3][1], lines)], "text string, lines array<long>")
     assert left.select(quality.without_lines(F.col("text"), F.col("lines"))).first()[0] == "own text number xxxx"

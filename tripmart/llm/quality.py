@@ -73,16 +73,17 @@ def without_lines(text: Column, hashes: Column) -> Column:
 def with_line_quality(docs: DataFrame, *, text: str = "text", host: str = "source", least_texts: int = LEAST_TEXTS,
                       least_share: float = LEAST_SHARE, sure_texts: int = SURE_TEXTS, least_left: float = LEAST_LEFT,
                       column: str = "quality") -> DataFrame:
-    """``docs`` without the text, with ``column``: its measures, its boilerplate lines and the verdict.
+    """``docs`` with ``column`` in place of the text: the text without boilerplate, its measures and the verdict.
 
-    ``boilerplate`` holds the hashes of the lines to remove (see ``without_lines``),
+    ``text`` is what is left without the boilerplate lines; the measures are those of the whole
+    text. ``boilerplate`` holds the hashes of the lines removed (see ``without_lines``),
     ``boilerplate_words`` the words in them, and ``kept`` is false once too few other words are
     left. Equal texts of a host count as one text, so copies do not turn content into
     boilerplate. A null host is a host of its own. Null, empty and blank texts have no words and
     are not kept. A column already named ``column`` is replaced.
 
-    Only line hashes are shuffled: first to count texts for each line, then to bring the
-    frequent ones back to their documents.
+    Line hashes are shuffled to count texts for each line and to bring the frequent ones back to
+    their documents. Texts are staged once, and move only if ``text`` is read from the result.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     found = F.transform(F.split(body, "\n"), lambda line: F.struct(
@@ -91,7 +92,7 @@ def with_line_quality(docs: DataFrame, *, text: str = "text", host: str = "sourc
     rows = stage(docs.select(
         F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"),
         F.monotonically_increasing_id().alias("row"), F.xxhash64(F.col(host)).alias("host"),
-        F.xxhash64(body).alias("body"), text_measures(F.col(text)).alias("measures"),
+        F.xxhash64(body).alias("body"), F.col(text).alias("text"), text_measures(F.col(text)).alias("measures"),
         F.filter(found, lambda line: line["words"] > 0).alias("lines")), "lines")
 
     texts = rows.groupBy("host", "body").agg(F.max(F.transform("lines", lambda x: x["hash"])).alias("hashes"))
@@ -105,6 +106,7 @@ def with_line_quality(docs: DataFrame, *, text: str = "text", host: str = "sourc
     words = F.coalesce("words", F.lit(0))
     total = F.col("measures.n_words")
     kept = (total > 0) & (total - words >= least_left * total)
+    left = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("boilerplate")))
     return rows.join(marked, "row", "left").select(
-        "rest.*", F.struct("measures.*", F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
+        "rest.*", F.struct(left.alias("text"), "measures.*", F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
                            words.alias("boilerplate_words"), kept.alias("kept")).alias(column))

@@ -66,13 +66,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Measures of every document, and whether it is kept: long, not repetitive, and not mostly boilerplate."""
+    """Measures of every document, whether it is kept (long, not repetitive, not mostly boilerplate), and a digest of
+    its text without boilerplate lines."""
     rated = with_line_quality(_table(spark, root, "documents").select("doc_id", "source", "text"))
     words = F.col("quality.n_words")
     failed = (words < 50) | (100 * F.col("quality.n_repeat_words") > 50 * words)
     return rated.select(
         "doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        failed.alias("base_failed"), (~failed & F.col("quality.kept")).alias("kept"), "quality.boilerplate_words")
+        failed.alias("base_failed"), (~failed & F.col("quality.kept")).alias("kept"), "quality.boilerplate_words",
+        F.sha2("quality.text", 256).alias("left_sha256"))
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

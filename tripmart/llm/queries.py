@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import archives, bpe, pii, toxicity
+from tripmart.llm.collocations import collocations
 from tripmart.llm.contamination import with_overlap
 from tripmart.llm.licenses import with_licenses
+from tripmart.llm.negatives import hard_negatives
 from tripmart.llm.quality import with_line_quality
 from tripmart.llm.repeats import without_repeats
 from tripmart.llm.similar import similar_groups
+from tripmart.llm.token_files import read_tokens, write_tokens
 from tripmart.sources.storage import scratch_path
 
 #: Kinds of personal data in the order that results list them.
@@ -145,3 +148,30 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licenses that every document states, with the share of the template and the span of each."""
     return with_licenses(_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+#: The id that ends every document in the token files.
+END_OF_DOCUMENT = 2
+
+
+def token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents written to Huffman-coded token files and read back: each one's position, length and checksum."""
+    path = scratch_path(spark, "tokens")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_tokens(_table(spark, root, "documents"), path, tokenizer, end=END_OF_DOCUMENT)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def contrastive_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, with components in steps of 1/256 and the label of every seventh vector moved on."""
+    rows = _table(spark, root, "embeddings").where(
+        F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return hard_negatives(rows.select("vec_id", label.alias("label"), steps.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations(_table(spark, root, "documents"))

@@ -54,7 +54,7 @@ def path():
 def test_files_hold_what_the_tokenizer_gives(spark, tmp_path, path, monkeypatch):
     """Made-up texts with unusual white space, special tokens written out, nulls, repeated rows and a long text."""
     monkeypatch.setattr("tripmart.llm.token_files.PART_BYTES", 40_000)
-    monkeypatch.setattr("tripmart.llm.token_files.BLOCK_IDS", 500)
+    monkeypatch.setattr("tripmart.llm.token_files.BLOCK_BYTES", 2_000)
     rnd = random.Random(2)
     parts = ["word", "it's", " ", "  ", "\n", "\t", "\x1c", "\xa0", " ", "　", "9", "é", "😀", ".", "<|endoftext|>", "Not"]
     texts = [None, "", " ", "same", "same", "long text " * 20_000] + [

@@ -29,21 +29,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers(step: int, n: int) -> np.ndarray:
+    powers = np.full(n, step, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
 class _Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, grown on demand."""
+    """Powers of an odd base and of its inverse modulo 2**64."""
 
-    def __init__(self, base: int):
-        self.steps = np.uint64(base), np.uint64(pow(base, -1, 2**64))
-        self.up = self.down = np.ones(1, np.uint64)
+    def __init__(self, base: int, size: int = 1 << 12):
+        self.size = size
+        self.tables = [(_powers(step, size), pow(step, size, 2**64)) for step in (base, pow(base, -1, 2**64))]
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, 1 << 16)
-            self.up, self.down = (
-                np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size - 1, s, np.uint64), dtype=np.uint64)])
-                for s in self.steps
-            )
-        return self.up[:n], self.down[:n]
+        """The first ``n`` powers of both, put together from short tables so that workers keep no long ones."""
+        up, down = ((_powers(jump, -(-n // self.size))[:, None] * low).ravel()[:n] for low, jump in self.tables)
+        return up, down
 
 
 _bytes, _words = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
@@ -65,6 +67,7 @@ NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 CASED = byte_table(WHITE_SPACE, fold_case=False)
 FOLDED = byte_table(WHITE_SPACE, fold_case=True)
 ALPHANUMERIC = byte_table(NOT_ALPHANUMERIC, fold_case=True)
+_ANY = byte_table(b"", fold_case=False)
 
 
 @dataclass
@@ -131,6 +134,12 @@ def words(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(mix(np.add.reduceat(values, starts) * down[starts]), bounds)
 
 
+def run_hashes(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes that begin at ``starts`` and reach to the next start."""
+    up, down = _bytes.upto(len(raw))
+    return mix(np.add.reduceat(_ANY[raw] * up, starts) * down[starts])
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts into runs of about ``limit`` bytes; a longer text stands alone."""
     total = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64)

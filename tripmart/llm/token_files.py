@@ -9,6 +9,7 @@ of positions can be read without the rest.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,54 +19,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripmart.llm import hashing, packing
 from tripmart.llm.huffman import Code, code_lengths
 from tripmart.llm.staging import discard, stage
 
-#: Ids after which a block ends; documents are never cut.
-BLOCK_IDS = 65_536
+#: Bytes of text whose ids make up a block; documents are never cut.
+BLOCK_BYTES = 1_000_000
 #: Bytes of text that one task puts in order.
 PART_BYTES = 32_000_000
 #: Bits of the longest code word; a vocabulary of more than 2**18 ids gets longer ones.
 LONGEST = 18
 
-#: White space as the tokenizer's pattern has it, and runs of text that it never joins.
-_SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-_RUNS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Encoded runs that a task remembers.
-_REMEMBERED = 300_000
+#: White space of one byte, and all other white space in UTF-8.
+_WHITE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_WIDE = re.compile(rb"\xC2[\x85\xA0]|\xE1\x9A\x80|\xE2\x80[\x80-\x8A\xA8\xA9\xAF]|\xE2\x81\x9F|\xE3\x80\x80")
+#: Runs whose ids a task remembers.
+_REMEMBERED = 1_000_000
 
 
 class RunEncoder:
-    """Encodes texts run by run and remembers the ids of runs seen before."""
+    """Encodes texts run by run; every distinct run goes through the tokenizer once.
+
+    A run begins with a blank that follows other text. The tokenizer never joins text across such a
+    blank, so the ids of runs in a row are those of the text.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.seen: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed 32-bit ids of every text; special tokens are ordinary text, and null is empty."""
-        split = [_RUNS.findall(text or "") for text in texts]
-        new = list(set().union(*split).difference(self.seen))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.seen.update((run, np.array(e.ids, "<u4").tobytes()) for run, e in zip(new, found))
-        ids = [b"".join(map(self.seen.__getitem__, runs)) for runs in split]
-        if len(self.seen) > _REMEMBERED:
-            self.seen.clear()
-        return ids
-
-
-def _pieces(texts: pa.Array, limit: int = 1_000_000) -> Iterator[list[str | None]]:
-    """The texts in lists of about ``limit`` characters; a longer text stands alone."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text.as_py())
-        size += len(held[-1] or "")
-        if size >= limit:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Hashes of known runs in order, where the ids of each begin and how many there are.
+        self.hashes, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = array("I")
+
+    def _learn(self, hashes: np.ndarray, runs: list[str]) -> None:
+        begin, sizes = len(self.ids), []
+        for at in range(0, len(runs), 5_000):
+            for found in self.tokenizer.encode_batch_fast(runs[at:at + 5_000], add_special_tokens=False):
+                ids = found.ids
+                sizes.append(len(ids))
+                self.ids.extend(ids)
+        sizes = np.array(sizes, np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, begin + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text ends. Special tokens are ordinary text; null is empty."""
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        cuts = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        if cuts[0] == cuts[-1]:
+            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
+        data = memoryview(texts.buffers()[2])[cuts[0]:cuts[-1]]
+        raw, cuts = np.frombuffer(data, np.uint8), cuts - cuts[0]
+        white = _WHITE[raw]
+        for wide in _WIDE.finditer(data):
+            white[wide.start():wide.end()] = True
+        begins = raw == ord(" ")
+        begins[1:] &= ~white[:-1]
+        begins[cuts[:-1][np.diff(cuts) > 0]] = True
+        starts = np.flatnonzero(begins)
+        hashes, place, run = np.unique(hashing.run_hashes(raw, starts), return_index=True, return_inverse=True)
+        new = ~packing.within(hashes, self.hashes)
+        if len(self.hashes) + new.sum() > _REMEMBERED:
+            self._forget()
+            new[:] = True
+        stops = np.append(starts[1:], len(raw))
+        self._learn(hashes[new], [str(data[a:b], "utf-8") for a, b in zip(starts[place[new]], stops[place[new]])])
+        known = np.searchsorted(self.hashes, hashes)[run]
+        sizes = self.sizes[known]
+        ends = np.cumsum(sizes)
+        ids = np.array(self.ids, copy=False)[np.repeat(self.begins[known] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return ids, np.append(0, ends)[np.searchsorted(starts, cuts[1:])]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end: int, doc_id: str = "doc_id", text: str = "text") -> None:
@@ -84,31 +112,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end: int, doc_id
     kind = rows.schema["id"].dataType.simpleString()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = RunEncoder(shared.value), TaskContext.get().partitionId(), 0
-        last = np.array([end], "<u4").tobytes()
-        held, names, first = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
-            return pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "first": pa.array([first], pa.int64()),
-                "ids": pa.array([pa.concat_arrays(names).to_pylist()], pa.list_(names[0].type)),
-                "lengths": pa.array([[len(x) // 4 for x in held]], pa.list_(pa.int32())),
-                "small": pa.array([ids.max() < 1 << 16]),
-                "tokens": pa.array([ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()], pa.binary())})
-
+        encoder, part, first = RunEncoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
-            for texts in _pieces(batch.column(1)):
-                for ids in encoder.encode(texts):
-                    held.append(ids + last)
-                    names.append(batch.column(0).slice(at, 1))
-                    at, number = at + 1, number + len(held[-1]) // 4
-                    if number - first >= BLOCK_IDS:
-                        yield block()
-                        held, names, first = [], [], number
-        if held:
-            yield block()
+            for texts in hashing.slices(batch.column(1), BLOCK_BYTES):
+                ids, ends = encoder.encode(texts)
+                ids = np.insert(ids, ends, end)
+                small = bool(ids.max() < 1 << 16)
+                names = batch.column(0).slice(at, len(texts))
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([part], pa.int32()), "first": pa.array([first], pa.int64()),
+                    "ids": pa.array([names.to_pylist()], pa.list_(names.type)),
+                    "lengths": pa.array([np.diff(ends, prepend=0) + 1], pa.list_(pa.int32())), "small": pa.array([small]),
+                    "tokens": pa.array([ids.astype("<u2" if small else "<u4").tobytes()], pa.binary())})
+                at, first = at + len(texts), first + len(ids)
 
     columns = f"part int, first bigint, ids array<{kind}>, lengths array<int>"
     plain = stage(rows.repartitionByRange(size // PART_BYTES + 1, "id", "hash").sortWithinPartitions("id", "hash")

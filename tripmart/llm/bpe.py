@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.hashing import give_back_memory
+
 #: How text is cut into pre-tokens, as the vocabulary's ranks expect.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -26,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _FIRST_CHARACTER = 0x4E00
 _SPREAD = [chr(_FIRST_CHARACTER + b) for b in range(256)]
 #: Encoded pre-tokens that a worker remembers.
-_REMEMBERED = 250_000
+_REMEMBERED = 100_000
 
 
 def parse_ranks(lines: bytes) -> list[bytes]:
@@ -115,6 +117,8 @@ def with_tokens(docs: DataFrame, vocabulary: str, *, text: str = "text", column:
         codec = Codec(shared.value)
         for batch in texts:
             yield pa.array((codec.encode(t.as_py() or "") for t in batch), pa.binary())
+        del codec
+        give_back_memory()
 
     return docs.withColumn(column, encode(F.col(text)))
 

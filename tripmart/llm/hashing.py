@@ -7,6 +7,7 @@ batch in one pass, whatever its length.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once, in bytes; working arrays take about 30 times as much.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -140,6 +141,15 @@ def run_hashes(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(_ANY[raw] * up, starts) * down[starts])
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: a worker lives on after its task, and would keep all it ever needed."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts into runs of about ``limit`` bytes; a longer text stands alone."""
     total = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64)
@@ -149,3 +159,4 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(at + 1, int(np.searchsorted(total, used + limit, side="right")))
         yield texts.slice(at, stop - at)
         at = stop
+    give_back_memory()

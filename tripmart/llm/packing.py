@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import hashing
 
 #: Text, in bytes, whose hashes one bucket holds, and text that one chunk of documents holds.
-BUCKET_BYTES, CHUNK_BYTES = 16_000_000, 8_000_000
+BUCKET_BYTES, CHUNK_BYTES = 8_000_000, 8_000_000
 
 #: Hashes for a bucket: ``times`` each was seen, and the chunks that ask whether it recurs.
 PACKED = "bucket bigint, times int, hashes binary, chunks binary"
@@ -84,6 +84,7 @@ def within(values: np.ndarray, found: np.ndarray) -> np.ndarray:
 
 def answers(table: pa.Table) -> pa.Table:
     """For each chunk, those of the hashes it asked for that were seen at least twice."""
+    hashing.give_back_memory()
     times = np.asarray(table["times"])
     once, twice = (unpacked(table["hashes"].filter(pa.array(times == n)), np.uint64) for n in (1, 2))
     found, counts = np.unique(np.concatenate([once, twice, twice]), return_counts=True)

@@ -125,8 +125,8 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     A text's set holds its distinct runs of ``words`` words, A-Z lower-cased; a shorter text is one
     run. Two documents link if their common n-grams are at least ``percent`` of all they have,
-    and a group is what links connect. ``group_id`` is its smallest id, and one document with that
-    id is ``first``. Null, empty and blank texts have no n-grams and stand alone. Equal sets are
+    and a group is what links connect. ``group_id`` is its smallest id that is not null, and one document
+    with that id is ``first``. Null, empty and blank texts have no n-grams and stand alone. Equal sets are
     compared once. ``text_hash`` tells apart documents that share an id.
     """
     overlap = Overlap(percent)
@@ -168,15 +168,20 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
                  .applyInArrow(describe, f"id {id_type}, text_hash bigint, {_NODE}"), "sets")
     discard(shared)
 
-    links = stage(_subset_links(sets, overlap).union(_list_links(sets, overlap)), "similar")
+    members = _list_members(sets)
+    links = stage(_subset_links(sets, overlap).union(_list_links(sets, members, overlap)), "similar")
+    discard(members)
     roots = components(links)
+    discard(links)
     grouped = (sets.select("id", "text_hash", "n", "node").join(roots, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
-    first = grouped.where("root is not null").groupBy("root").agg(F.min(F.struct("id", "text_hash")).alias("least"))
+    # Staged, so that the join can split the documents of a very large group.
+    first = stage(grouped.where("root is not null").groupBy("root").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("least")), "groups")
     return grouped.join(first, "root", "left").select(
         F.col("id").alias(doc_id), "text_hash", F.col("n").cast("long").alias("n_grams"),
         F.coalesce("least.id", "id").alias("group_id"),
-        F.coalesce(F.struct("id", "text_hash") == F.col("least"), F.lit(True)).alias("first"))
+        (F.col("least").isNull() | (F.col("id").eqNullSafe(F.col("least.id")) & F.col("text_hash").eqNullSafe(F.col("least.text_hash")))).alias("first"))
 
 
 def _subset_links(sets: DataFrame, overlap: Overlap) -> DataFrame:
@@ -192,17 +197,22 @@ def _subset_links(sets: DataFrame, overlap: Overlap) -> DataFrame:
             .select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def _list_links(sets: DataFrame, overlap: Overlap) -> DataFrame:
-    """Links between sets on common lists.
-
-    Lists with the same smallest set are compared together, so that a set is sent once for them.
-    A group with more content than one task should hold is cut into blocks, and every two
-    blocks meet in one cell.
-    """
+def _list_members(sets: DataFrame) -> DataFrame:
+    """The sets on common lists. Lists with the same smallest set are one, so that a set is sent once for them."""
     listed = stage(sets.where("grams is not null").select("node", "n", F.explode("lists").alias("list")).distinct(), "lists")
     hubs = (listed.groupBy("list").agg(F.min(F.struct("n", "node")).alias("hub"), F.count("*").alias("holders"))
             .where("holders > 1").select("list", F.col("hub.node").alias("hub")))
     members = stage(listed.join(hubs, "list").select("hub", "node", "n").distinct(), "members")
+    discard(listed)
+    return members
+
+
+def _list_links(sets: DataFrame, members: DataFrame, overlap: Overlap) -> DataFrame:
+    """Links between sets on common lists.
+
+    A list with more content than one task should hold is cut into blocks, and every two
+    blocks meet in one cell.
+    """
     blocks = members.groupBy("hub").agg(F.ceil(2 * F.sum("n") / F.lit(_CELL)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.sequence(F.lit(0), F.col("blocks") - 1)

@@ -53,6 +53,14 @@ STARTS_SCHEMA = T.StructType(
         T.StructField("undone", T.BooleanType()),
     ]
 )
+OPEN_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField(S.EVENT_DATE, T.DateType()),
+        T.StructField("with_late", T.BooleanType()),
+        T.StructField("opened_at", T.TimestampType()),
+        T.StructField("done", T.BooleanType()),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -92,6 +100,11 @@ class Layout:
     def load_starts(self) -> str:
         return self._p("bronze_load_starts")
 
+    @property
+    def open_days(self) -> str:
+        """Days that corrections have to rebuild, and those that they finished."""
+        return self._p("open_days")
+
     @property
     def silver_stream(self) -> str:
         """Silver that a stream writes; batch jobs rebuild days, so they keep a table of their own."""

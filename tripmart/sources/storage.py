@@ -39,6 +39,12 @@ def replace_partition(df: DataFrame, table: str, by: str, value: str) -> None:
     df.drop(by).write.mode("overwrite").parquet(_folder(table, by, value))
 
 
+def empty_partition(spark: SparkSession, table: str, by: str, value: str, schema: T.StructType) -> None:
+    """Leave the partition ``by=value`` without rows, if the table has it."""
+    if path_exists(spark, _folder(table, by, value)):
+        replace_partition(spark.createDataFrame([], schema), table, by, value)
+
+
 def _folder(table: str, by: str, value: str) -> str:
     return f"{table.rstrip('/')}/{by}={value}"
 

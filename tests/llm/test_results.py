@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tripmart.llm import archives, bpe, licenses, packing, pii, quality, quotations, toxicity
+from tripmart.llm import archives, bpe, licenses, packing, pii, quality, queries, quotations, toxicity
 from tripmart.llm.contamination import with_overlap
 from tripmart.llm.repeats import without_repeats
 from tripmart.llm.similar import Overlap, similar_groups
@@ -300,3 +300,19 @@ def test_toxicity_on_texts_kept_out_of_training(spark):
     found = toxicity.with_toxicity(docs.where("doc_id >= 600"), model).collect()
     assert np.mean([(r.toxicity.score >= 0.5) == r.toxic for r in found]) > 0.97
     assert np.mean([r.toxicity.toxic == r.toxic for r in found]) > 0.97 and all(0 <= r.toxicity.score <= 1 for r in found)
+
+
+def test_boilerplate_rejects_long_documents(spark, tmp_path):
+    """A made-up host whose pages of 60 own words repeat the same 80 words of terms, and two pages with little of their own."""
+    rnd = random.Random(8)
+    own = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=7)) for _ in range(n))
+    terms = "\n".join(own(20) for _ in range(4))
+    texts = [f"{own(90)}\n{terms}" for _ in range(30)] + [f"{terms}\n{own(70)}", f"{terms}\n{own(90)}", own(60), own(40)]
+    rows = [(i, "a", t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.text_quality(spark, str(tmp_path)).collect()}
+    assert sorted(i for i, r in found.items() if not r.kept) == [30, 33]
+    assert not found[30].base_failed and found[33].base_failed and found[30].n_words == 150
+    for i, t in enumerate(texts):
+        kept = "\n".join(line for line in t.split("\n") if line not in terms.split("\n"))
+        assert found[i].left_sha256 == hashlib.sha256(kept.encode()).hexdigest()

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.staging import stage
+from tripmart.llm.staging import discard, stage
 
 #: A line is boilerplate once it stands in this many texts of its host and in this share of them.
 LEAST_TEXTS, LEAST_SHARE = 10, 0.05
@@ -82,31 +82,35 @@ def with_line_quality(docs: DataFrame, *, text: str = "text", host: str = "sourc
     boilerplate. A null host is a host of its own. Null, empty and blank texts have no words and
     are not kept. A column already named ``column`` is replaced.
 
-    Line hashes are shuffled to count texts for each line and to bring the frequent ones back to
-    their documents. Texts are staged once, and move only if ``text`` is read from the result.
+    Measures and line hashes are staged once for every different text of a host. The texts
+    themselves are shuffled once, to meet their lines, and are never staged.
     """
     body = F.coalesce(F.col(text), F.lit(""))
+    keys = F.xxhash64(F.col(host)).alias("host"), F.xxhash64(body).alias("body")
     found = F.transform(F.split(body, "\n"), lambda line: F.struct(
         line_hash(line).alias("hash"), F.size(F.array_remove(F.split(line, SPACE), "")).alias("words")))
-    rest = [c for c in docs.columns if c not in (text, column)]
-    rows = stage(docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"),
-        F.monotonically_increasing_id().alias("row"), F.xxhash64(F.col(host)).alias("host"),
-        F.xxhash64(body).alias("body"), F.col(text).alias("text"), text_measures(F.col(text)).alias("measures"),
-        F.filter(found, lambda line: line["words"] > 0).alias("lines")), "lines")
-
-    texts = rows.groupBy("host", "body").agg(F.max(F.transform("lines", lambda x: x["hash"])).alias("hashes"))
+    measured = docs.select(*keys, F.struct(
+        text_measures(F.col(text)).alias("measures"), F.filter(found, lambda line: line["words"] > 0).alias("lines")).alias("text"))
+    texts = stage(measured.groupBy("host", "body").agg(F.first("text").alias("text")).select("host", "body", "text.*"), "texts")
+
     sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    frequent = (texts.select("host", F.explode(F.array_distinct("hashes")).alias("hash"))
-                .groupBy("host", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") >= least_texts)
-                .join(sizes, "host").where(F.col("holders") >= F.least(least_share * F.col("texts"), F.lit(sure_texts))).select("host", "hash"))
-    marked = (rows.select("row", "host", F.explode("lines").alias("line"))
-              .select("row", "host", "line.hash", "line.words").join(frequent, ["host", "hash"])
-              .groupBy("row").agg(F.collect_set("hash").alias("boilerplate"), F.sum("words").alias("words")))
+    frequent = stage(texts.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("hash"))
+                     .groupBy("host", "hash").agg(F.count("*").alias("holders")).where(F.col("holders") >= least_texts)
+                     .join(sizes, "host").where(F.col("holders") >= F.least(least_share * F.col("texts"), F.lit(sure_texts)))
+                     .select("host", "hash"), "lines")
+    marked = (texts.select("host", "body", F.explode("lines").alias("line")).select("host", "body", "line.hash", "line.words")
+              .join(frequent, ["host", "hash"]).groupBy("host", "body")
+              .agg(F.collect_set("hash").alias("boilerplate"), F.sum("words").alias("words")))
     words = F.coalesce("words", F.lit(0))
     total = F.col("measures.n_words")
-    kept = (total > 0) & (total - words >= least_left * total)
+    rated = stage(texts.join(marked, ["host", "body"], "left").select(
+        "host", "body", "measures", "boilerplate", words.alias("words"),
+        ((total > 0) & (total - words >= least_left * total)).alias("kept")), "rated")
+    discard(texts)
+    discard(frequent)
+
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text, column))).alias("rest")
     left = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("boilerplate")))
-    return rows.join(marked, "row", "left").select(
+    return docs.select(rest, *keys, F.col(text).alias("text")).join(rated, ["host", "body"]).select(
         "rest.*", F.struct(left.alias("text"), "measures.*", F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
-                           words.alias("boilerplate_words"), kept.alias("kept")).alias(column))
+                           F.col("words").alias("boilerplate_words"), "kept").alias(column))

@@ -236,6 +236,43 @@ def test_conversations_follow_quotations(spark):
         5: (3, 1, 3, "last"), 6: (None, 6, 0, "Hello there friend")}
 
 
+def test_copied_words_are_told_apart_by_what_they_answer(spark):
+    """Two made-up exchanges with the same reply in both, a quoted sentence, marks without words, and odd rows."""
+    rows = [(1, 1, "Where is the red car?"), (2, 2, "Where is the blue boat?"), (3, 3, "> Where is the red car?\nNo idea"),
+            (4, 4, "> Where is the blue boat?\nNo idea"), (5, 5, "> No idea\n>> Where is the red car?\nAsk him"),
+            (6, 6, "> No idea\nonly the copied words"), (7, 7, "It rains a lot here. The sun is out now. Good."),
+            (8, 8, "> The sun is\n> out now.\nyes"), (9, 9, "***"), (10, 10, "> ---\nmarks"), (11, 11, None), (11, 11, ""),
+            (None, 12, "> No idea"), (13, None, "> It rains a lot here."), (14, 14, "> " + "long words " * 20_000)]
+    docs = spark.createDataFrame(rows, "message_id int, sent int, body string").withColumn("key", F.lit(1)).withColumn("level", F.lit(0))
+    found = quotations.conversations(docs).collect()
+    parents = {r.message_id: r.parent_id for r in found if r.parent_id}
+    assert parents == {3: 1, 4: 2, 5: 3, 6: 4, 8: 7} and len(found) == len(rows)
+    assert {r.thread_id for r in found if r.message_id in (1, 3, 5)} == {1} and all((r.key, r.level) == (1, 0) for r in found)
+
+
+def _parent(message, others):
+    """The parent by trying every earlier message: quotation, what it answers, time."""
+    def answers(text, level):
+        return [re.sub(r"\W+", " ", line[level:]).strip().lower() for line in text.split("\n") if re.match(r"^>*", line)[0] == ">" * level]
+
+    own, deeper = answers(message[2], 1), answers(message[2], 2)
+    found = [(bool(set(deeper) & set(answers(o[2], 1))), o[1], o[0]) for o in others if o[1] < message[1] and set(own) & set(answers(o[2], 0))]
+    return max(found)[2] if found else None
+
+
+def test_parents_equal_a_search_of_all_messages(spark):
+    """Made-up one-line messages of few words, so that most are copied; each quotes one earlier message as it stands."""
+    rnd, rows = random.Random(6), []
+    for i in range(400):
+        body = rnd.choice("abcdefgh") + rnd.choice("xyz")
+        if i and rnd.random() < 0.8:
+            quoted = rnd.choice(rows[-60:])[2].split("\n")
+            body += "".join(f"\n>{line}" for line in quoted if not line.startswith(">>"))
+        rows.append((i, i, body))
+    found = quotations.conversations(spark.createDataFrame(rows, "message_id int, sent int, body string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {r[0]: _parent(r, rows) for r in rows}
+
+
 def test_licenses_are_found_with_edits(spark):
     known = licenses.templates()
     grant = known["MIT.text"].split()

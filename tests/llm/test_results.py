@@ -353,3 +353,31 @@ def test_boilerplate_rejects_long_documents(spark, tmp_path):
     for i, t in enumerate(texts):
         kept = "\n".join(line for line in t.split("\n") if line not in terms.split("\n"))
         assert found[i].left_sha256 == hashlib.sha256(kept.encode()).hexdigest()
+
+
+def test_recall_of_planted_personal_data(spark):
+    """Made-up keys, local numbers and people in prose, some without the words that announce them; lookalikes stay."""
+    rnd = random.Random(12)
+    word = lambda: "".join(rnd.choices("abcdefghij", k=rnd.randint(2, 8)))
+    prose = lambda: " ".join(word() for _ in range(rnd.randint(3, 12)))
+    rows, planted = [], {}
+    for i in range(600):
+        kind, span = rnd.choice([
+            ("secret", "".join(rnd.choices("0123456789abcdef", k=40))), ("phone", f"020 555-{rnd.randint(1000, 9999)}"),
+            ("name", f"{rnd.choice(pii.FIRST_NAMES)} {word().title()}ab"), ("", f"Big {word().title()}"), ("", f"{rnd.randint(10, 99)} {rnd.randint(100, 999)}")])
+        cue = {"secret": "token = ", "phone": "call ", "name": "signed "}.get(kind, "") if rnd.random() < 0.8 else ""
+        before = f"{prose()} {cue}"
+        rows.append((i, f"{before}{span} {prose()}"))
+        if kind:
+            planted[i] = (kind, len(before), len(before) + len(span))
+    docs = spark.createDataFrame(rows, "k int, text string")
+    found = {(r.k, *s) for r in pii.with_pii(docs, pii.train(docs)).collect() for s in r.pii.added}
+    right = found & {(k, *s) for k, s in planted.items()}
+    assert len(right) > 0.9 * len(planted) and len(right) > 0.97 * len(found)
+
+
+def test_positions_in_a_text_with_thousands_of_matches(spark):
+    text = " ".join(f"é{'x' * (i % 7)} u{i}@example.com" for i in range(3_000))
+    spans = spark.createDataFrame([(text,)], "text string").select(pii.pattern_spans(F.col("text")).alias("s"), "text")
+    row = spans.select("s", pii.redacted(F.col("text"), F.col("s")).alias("hidden")).first()
+    assert [tuple(s) for s in row.s] == _pii(text) and row.hidden == re.sub(r"u[0-9]+@example\.com", "<EMAIL>", text)

@@ -22,7 +22,7 @@ from tripmart.llm.token_files import read_tokens, write_tokens
 from tripmart.sources.storage import scratch_path
 
 #: Kinds of personal data in the order that results list them.
-PII_KINDS = ("email", "ip", "card", "phone", "name")
+PII_KINDS = ("email", "ip", "card", "phone", "name", "secret")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:

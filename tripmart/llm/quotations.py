@@ -119,7 +119,10 @@ def conversations(messages: DataFrame, *, message_id: str = "message_id", sent:
     parts = messages.where(F.col(message_id).isNotNull()).select(
         own_scope.alias("scope"), F.struct(F.col(sent).alias("sent"), F.col(message_id).alias("id")).alias("at"),
         F.explode(_evidence(F.col(body))).alias("part")).select("scope", "at", "part.*")
-    parts = stage(parts.repartitionByRange("at").withColumn("slot", F.spark_partition_id()), "passages")
+    # Staged first, since finding the slots' bounds reads the passages once more.
+    found = stage(parts, "passages")
+    parts = stage(found.repartitionByRange("at").withColumn("slot", F.spark_partition_id()), "slots")
+    discard(found)
     votes = _latest_origins(parts).groupBy("at.id", "level", "weight", "origin").agg(F.sum("size").alias("size"))
     parents = votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "weight", "size", "origin")).alias("best"))
     ups = stage(parents.select("id", F.col("best.origin.id").alias("parent"), F.col("best.origin.id").alias("up"),

@@ -86,3 +86,11 @@ def test_numbers_and_quotes_that_the_parser_bends(spark):
     lines = spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(cases)], "source_file string, line_no long, line string")
     found = {r.line_no: r.problem for r in malformed_csv_lines(lines).collect()}
     assert found == {i + 2: problem for i, problem in enumerate(cases.values()) if problem}
+
+
+def test_malformed_lines_are_parsed_once(spark, capsys):
+    """One parser for the typed fields and one for their texts, not one for each field."""
+    lines = spark.createDataFrame([("1,2", 2, "f")], "line string, line_no long, source_file string")
+    malformed_csv_lines(lines).explain("extended")
+    optimised = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 1 <= optimised.count("from_csv(") <= 4

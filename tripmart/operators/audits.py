@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,15 +127,20 @@ def malformed_csv_lines(lines: DataFrame, schema=S.RAW_SCHEMA, line_col: str = "
     """
     n = len(schema.fields)
     body = lines.where((F.col(line_no) > 1) & (F.regexp_replace(line_col, "\r$", "") != ""))
-    typed = parse_csv_line(line_col, schema)
-    texts = split_csv_fields(line_col, n)
-    bad = F.lit(False)
-    for i, f in enumerate(schema.fields):
-        t = texts[f"c{i}"]
-        unread = typed[f.name].isNull()
-        if isinstance(f.dataType, T.DoubleType):
-            unread = unread | ~t.rlike(_DECIMAL)
-        bad = bad | (t.isNotNull() & (t != "") & unread)
+
+    def has_bad_value(parsed: Column) -> Column:
+        bad = F.lit(False)
+        for i, f in enumerate(schema.fields):
+            t = parsed["texts"][f"c{i}"]
+            unread = parsed["typed"][f.name].isNull()
+            if isinstance(f.dataType, T.DoubleType):
+                unread = unread | ~t.rlike(_DECIMAL)
+            bad = bad | (t.isNotNull() & (t != "") & unread)
+        return bad
+
+    # As the item of an array, a line is parsed once for all its fields instead of once for each.
+    parsed = F.struct(parse_csv_line(line_col, schema).alias("typed"), split_csv_fields(line_col, n).alias("texts"))
+    bad = F.exists(F.array(parsed), has_bad_value)
     count = csv_field_count(line_col)
     problem = F.when(count != n, "field_count").when(bad, "bad_value")
     out = body.select(F.col(file_col), F.col(line_no), count.alias("field_count"), problem.alias("problem"))

@@ -23,6 +23,9 @@ _UNITS = 10**ACCUMULATOR_SCALE
 # Sketches merged from many tasks miss by up to twice n / accuracy, so this keeps ranks within n / 10,000.
 DEFAULT_ACCURACY = 20_000
 
+# Items that a stored sketch keeps at its top level: percentiles miss by about 0.2 % of the ranks, in at most some 50 kB.
+SKETCH_ITEMS = 1_600
+
 # Values from here on are summed as doubles: long sums of them could overflow.
 _LARGE = 1e9
 
@@ -117,6 +120,32 @@ def percentiles(
     return F.transform(sketch, lambda v: F.when(nan_is_top & (v == inf), F.lit(float("nan"))).otherwise(v))
 
 
+def value_sketch(c: Column | str) -> Column:
+    """Aggregate: a summary of limited size, for :func:`sketched_percentiles`; nulls are left out.
+
+    The sketch takes no NaN and holds +infinity in its place.
+    """
+    x = _as_double(c)
+    return F.kll_sketch_agg_double(F.when(F.isnan(x), F.lit(float("inf"))).otherwise(x), F.lit(SKETCH_ITEMS))
+
+
+def sketched_percentiles(sketch: Column | str, nans: Column | str, infs: Column | str, probs: Sequence[float]) -> Column:
+    """Aggregate: array of observed-value percentiles over the values of all summaries in the group.
+
+    ``nans`` and ``infs`` count the NaN and +infinity among each summary's values. NaN ranks
+    above every number.
+    """
+    merged = F.kll_merge_agg_double(sketch)
+    every, left_out = F.kll_sketch_get_n_double(merged), F.sum(nans)
+
+    def value(p: float) -> Column:
+        found = F.kll_sketch_get_quantile_double(merged, F.lit(p))
+        is_nan = (F.ceil(F.lit(p) * every) > every - left_out) | ((found == float("inf")) & (F.sum(infs) == 0))
+        return F.when(is_nan, F.lit(float("nan"))).otherwise(found)
+
+    return F.array(*(value(p) for p in probs))
+
+
 def ratio(num: Column | str, den: Column | str, places: int) -> Column:
     """Per-row ``num / den`` rounded half away from zero on its shortest decimal form.
 

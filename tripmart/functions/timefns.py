@@ -8,6 +8,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_MICROS = 3_600_000_000
+
 _MONTH = re.compile(r"(\d{4})-(\d{2})")
 _DAY = re.compile(r"\d{4}-\d{2}-\d{2}")
 
@@ -69,7 +71,7 @@ def micros(ts: Column | str) -> Column:
 
 def hour_index(at: Column | str) -> Column:
     """The clock hour that holds a time from :func:`micros`, counted from 1970."""
-    return F.floor((F.col(at) if isinstance(at, str) else at) / F.lit(3_600_000_000)).cast("long")
+    return F.floor((F.col(at) if isinstance(at, str) else at) / F.lit(HOUR_MICROS)).cast("long")
 
 
 def hour_start(hour: Column | str) -> Column:
@@ -77,3 +79,16 @@ def hour_start(hour: Column | str) -> Column:
     hour = F.col(hour) if isinstance(hour, str) else hour
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hour / 24).cast("int"))
     return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.pmod(hour, F.lit(24)).cast("int"))
+
+
+def date_of_day(day: Column | str) -> Column:
+    """The date that lies ``day`` days after 1970-01-01."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), (F.col(day) if isinstance(day, str) else day).cast("int"))
+
+
+def time_of_micros(at: Column | str) -> Column:
+    """The wall-clock time of a number from :func:`micros`."""
+    at = F.col(at) if isinstance(at, str) else at
+    hour = hour_index(at)
+    seconds = ((at - hour * HOUR_MICROS).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return hour_start(hour) + F.make_dt_interval(secs=seconds)

@@ -6,7 +6,10 @@ a shuffle of small partial counts, whatever the skew of the grouping key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,35 @@ def rejects_by_rule(df: DataFrame, by: str = S.INGEST_MONTH, rules: Sequence[Rul
     return df.groupBy(F.col(by), reason.alias("reason")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def reject_patterns(df: DataFrame, attributes: Sequence[str], share: float = 0.05,
+                    rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Every combination of attribute values that at least ``share`` of all rejected rows have.
+
+    A combination cannot be frequent unless each of its values is. So a first pass finds the
+    frequent values, of which each attribute has ``1 / share`` at most. The second pass counts rows
+    by these values alone and adds the counts up for every subset of the attributes, which takes no
+    more memory for more rows. Null is a value like others. Entries read ``name=value``, or
+    ``name`` for null.
+    """
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, got {share}")
+    entries = [F.concat_ws("=", F.lit(a), F.col(a).cast("string")) for a in attributes]
+    marked = df.select(first_failure(rules if rules is not None else cleaning_rules()).isNotNull().cast("int").alias("rejected"),
+                       *(e.alias(f"e{i}") for i, e in enumerate(entries)))
+    names = marked.columns[1:]
+    rejected = marked.where("rejected = 1")
+    least = max(1, math.ceil(Fraction(str(share)) * rejected.count()))
+    frequent = [r[0] for r in rejected.select(F.explode(F.array(*names)).alias("entry"))
+                .groupBy("entry").count().where(F.col("count") >= least).collect()]
+    known = marked.select("rejected", *(F.when(F.col(n).isin(frequent), F.col(n)).alias(n) for n in names))
+    counts = known.groupBy(*names).agg(F.sum("rejected").alias("rejected_count"), F.count("*").alias("trip_count"))
+    subsets = [s for size in range(1, len(names) + 1) for s in combinations(names, size)]
+    fixed = F.explode(F.array(*(F.when(F.concat(*s).isNotNull(), F.array(*s)) for s in subsets))).alias("attributes")
+    return (counts.select(fixed, "rejected_count", "trip_count").where("attributes IS NOT NULL").groupBy("attributes")
+            .agg(F.sum("rejected_count").alias("rejected_count"), F.sum("trip_count").alias("trip_count"))
+            .where(F.col("rejected_count") >= least))
+
+
 def stray_months(df: DataFrame, ts: str = S.PICKUP, month_col: str = S.INGEST_MONTH) -> DataFrame:
     """Rows per (delivery month, pickup month) where the two differ; null pickups skipped."""
     pm = month_label(ts)

@@ -234,6 +234,14 @@ def gold_daily_by_zone(spark: SparkSession, root: str, day: str | None = None, s
     return gold_plan.read_gold_zone(spark, mart)
 
 
+def sketch_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Fare-per-mile percentiles per month and pickup borough, from stored daily summaries alone."""
+    mart = _mart(spark)
+    gold_plan.publish(gold_plan.zone_rates(silver(spark, root), lookup(spark, root)), mart.gold_rates)
+    return gold_plan.rate_percentiles(gold_plan.read_gold_rates(spark, mart),
+                                      month_label(S.EVENT_DATE).alias("event_month"), "pu_borough")
+
+
 # Lookup preparation.
 
 def dimension_project(spark: SparkSession, root: str) -> DataFrame:
@@ -294,6 +302,12 @@ def silver_rejects_by_rule(spark: SparkSession, root: str) -> DataFrame:
     return audits.rejects_by_rule(tables.trip_records(spark, root))
 
 
+def reject_patterns(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
+    """Combinations of trip attributes that hold at least ``share`` of the trips cleaning rejects."""
+    attributes = ["VendorID", "RatecodeID", "store_and_fwd_flag", "payment_type", S.PICKUP_ZONE, S.INGEST_MONTH]
+    return audits.reject_patterns(tables.trip_records(spark, root), attributes, share)
+
+
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write every rejected raw trip with its reason to a quarantine table; returns it."""
     mart = _mart(spark)

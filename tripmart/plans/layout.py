@@ -27,6 +27,16 @@ GOLD_ZONE_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in S.PICKUP_LABELS]
     + _MEASURE_FIELDS
 )
+GOLD_RATES_SCHEMA = T.StructType(
+    [T.StructField(S.EVENT_DATE, T.DateType())]
+    + [T.StructField(c, T.StringType()) for c in S.PICKUP_LABELS]
+    + [
+        T.StructField("trip_count", T.LongType()),
+        T.StructField("nan_count", T.LongType()),
+        T.StructField("inf_count", T.LongType()),
+        T.StructField("rates", T.BinaryType()),
+    ]
+)
 QUALITY_SCHEMA = T.StructType(
     [
         T.StructField("rule", T.StringType()),
@@ -88,6 +98,11 @@ class Layout:
     def gold_zone(self) -> str:
         return self._p("gold_daily_by_zone")
 
+    @property
+    def gold_rates(self) -> str:
+        """Summaries of fare per mile, per day and pickup zone."""
+        return self._p("gold_rates_by_zone")
+
     @property
     def quality(self) -> str:
         return self._p("quality_gate")

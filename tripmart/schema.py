@@ -16,6 +16,7 @@ TIP = "tip_amount"
 TOLLS = "tolls_amount"
 TOTAL = "total_amount"
 PICKUP_ZONE = "PULocationID"
+DROPOFF_ZONE = "DOLocationID"
 
 INGEST_MONTH = "ingest_month"
 SOURCE_FILE = "source_file"
@@ -41,7 +42,7 @@ RAW_SCHEMA = T.StructType(
         T.StructField("RatecodeID", T.IntegerType()),
         T.StructField("store_and_fwd_flag", T.StringType()),
         T.StructField(PICKUP_ZONE, T.IntegerType()),
-        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField(DROPOFF_ZONE, T.IntegerType()),
         T.StructField("payment_type", T.IntegerType()),
         T.StructField(FARE, T.DoubleType()),
         T.StructField("extra", T.DoubleType()),

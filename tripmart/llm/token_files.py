@@ -8,9 +8,11 @@ of positions can be read without the rest.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ LONGEST = 18
 #: White space of one byte, and all other white space in UTF-8.
 _WHITE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 _WIDE = re.compile(rb"\xC2[\x85\xA0]|\xE1\x9A\x80|\xE2\x80[\x80-\x8A\xA8\xA9\xAF]|\xE2\x81\x9F|\xE3\x80\x80")
-#: Runs whose ids a task remembers.
+#: Runs whose ids a worker remembers.
 _REMEMBERED = 1_000_000
 
 
@@ -47,6 +49,10 @@ class RunEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        #: Bytes that each id stands for; byte-level vocabularies write every byte as one character.
+        words = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(words.values(), default=0) + 1, np.int64)
+        self.widths[list(words.values())] = [len(word) for word in words]
         self._forget()
 
     def _forget(self) -> None:
@@ -54,18 +60,36 @@ class RunEncoder:
         self.hashes, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         self.ids = array("I")
 
-    def _learn(self, hashes: np.ndarray, runs: list[str]) -> None:
-        begin, sizes = len(self.ids), []
-        for at in range(0, len(runs), 5_000):
-            for found in self.tokenizer.encode_batch_fast(runs[at:at + 5_000], add_special_tokens=False):
-                ids = found.ids
-                sizes.append(len(ids))
-                self.ids.extend(ids)
-        sizes = np.array(sizes, np.int64)
-        at = np.searchsorted(self.hashes, hashes)
-        self.begins = np.insert(self.begins, at, begin + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, at, sizes)
-        self.hashes = np.insert(self.hashes, at, hashes)
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def _joined(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_each`, for runs that begin with a blank and end with none: they are encoded in one go.
+
+        The bytes that each id stands for tell where a run ends. If these do not add up, the tokenizer
+        changes its text and the runs are encoded one by one.
+        """
+        ids, _ = self._each([str(b"".join(runs[at:at + 500]), "utf-8") for at in range(0, len(runs), 500)])
+        ends, stops = np.cumsum(self.widths[ids]), np.cumsum([len(r) for r in runs])
+        at = np.searchsorted(ends, stops)
+        if len(ends) and ends[-1] == stops[-1] and (ends[at] == stops).all():
+            return ids, np.diff(at + 1, prepend=0)
+        return self._each([str(r, "utf-8") for r in runs])
+
+    def _learn(self, hashes: np.ndarray, runs: list[bytes], joinable: np.ndarray) -> None:
+        """Remember the ids of new runs, whose hashes are in order."""
+        for which, encoded in ((joinable, self._joined), (~joinable, lambda rest: self._each([str(r, "utf-8") for r in rest]))):
+            picked = np.flatnonzero(which)
+            for first in range(0, len(picked), 20_000):
+                some = picked[first:first + 20_000]
+                ids, sizes = encoded([runs[i] for i in some])
+                at = np.searchsorted(self.hashes, hashes[some])
+                self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+                self.sizes = np.insert(self.sizes, at, sizes)
+                self.hashes = np.insert(self.hashes, at, hashes[some])
+                self.ids.frombytes(ids.tobytes())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text ends. Special tokens are ordinary text; null is empty."""
@@ -88,7 +112,8 @@ class RunEncoder:
             self._forget()
             new[:] = True
         stops = np.append(starts[1:], len(raw))
-        self._learn(hashes[new], [str(data[a:b], "utf-8") for a, b in zip(starts[place[new]], stops[place[new]])])
+        first, stop = starts[place[new]], stops[place[new]]
+        self._learn(hashes[new], [bytes(data[a:b]) for a, b in zip(first, stop)], (raw[first] == ord(" ")) & ~white[stop - 1])
         known = np.searchsorted(self.hashes, hashes)[run]
         sizes = self.sizes[known]
         ends = np.cumsum(sizes)
@@ -96,6 +121,12 @@ class RunEncoder:
         return ids, np.append(0, ends)[np.searchsorted(starts, cuts[1:])]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> RunEncoder:
+    """The worker's encoder: its tasks share what it knows, and none leaves the memory of its own behind."""
+    return RunEncoder(definition)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode all documents and write their ids, in ascending order of ``doc_id``, under ``path``.
 
@@ -112,7 +143,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, end: int, doc_id
     kind = rows.schema["id"].dataType.simpleString()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = RunEncoder(shared.value), TaskContext.get().partitionId(), 0
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        encoder, part, first = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
             for texts in hashing.slices(batch.column(1), BLOCK_BYTES):

@@ -8,10 +8,11 @@ import math
 import re
 
 from tests.compare import assert_same_rows
+from tripmart.functions.parsing import parse_csv_line
 from tripmart.operators.audits import malformed_csv_lines
 from tripmart import schema as S
 from tripmart.plans import catalog
-from tripmart.sources import tables
+from tripmart.sources import landing, tables
 
 INT = re.compile(r"[+-]?[0-9]+")
 DOUBLE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Inf|-Inf")
@@ -94,3 +95,19 @@ def test_malformed_lines_are_parsed_once(spark, capsys):
     malformed_csv_lines(lines).explain("extended")
     optimised = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert 1 <= optimised.count("from_csv(") <= 4
+
+
+def test_lines_and_files_agree_on_numbers(spark, tmp_path):
+    """Made-up distances: what the report calls a bad value loads as null, from lines and from files."""
+    row = "2,2024-03-05 20:26:23,2024-03-05 20:37:03,1,{},1,N,126,44,1,14.92,0.0,0.5,0.0,0.0,1.0,18.92,2.5,0.0"
+    texts = ["2.73", "1e2", "-.5", "7.", "Inf", "-Inf", "NaN", "1.5d", "1.5f", "0x1p3", "Infinity", "nan", "1_5"]
+    (tmp_path / "trips.csv").write_text("\n".join(["header", *map(row.format, texts)]) + "\n")
+    lines = spark.createDataFrame([("f", i + 2, row.format(t)) for i, t in enumerate(texts)],
+                                  "source_file string, line_no long, line string")
+    bad = {r.line_no - 2 for r in malformed_csv_lines(lines).collect()}
+    expected = [(_value(t, "double"),) for t in texts]
+    assert bad == {i for i, (v,) in enumerate(expected) if v is None} and len(bad) == 6
+    from_lines = lines.select(parse_csv_line("line", S.RAW_SCHEMA)[S.DISTANCE]).collect()
+    from_files = landing.read_landing_csv_files(spark, str(tmp_path / "trips.csv")).select(S.DISTANCE).collect()
+    assert_same_rows(from_lines, expected, "lines")
+    assert_same_rows(from_files, expected, "files")

@@ -18,6 +18,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Numbers as deliveries write them: digits with an optional point and exponent, NaN or Inf.
+_DECIMAL = r"\A([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Inf)\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
@@ -35,9 +37,29 @@ def strip_line_end(line: Column | str) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def is_decimal(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.DoubleType, T.FloatType))
+
+
+def decimals_as_text(schema: T.StructType) -> T.StructType:
+    """``schema`` as the CSV parser reads it, with decimal numbers left to :func:`parse_decimal`."""
+    return T.StructType([T.StructField(f.name, T.StringType()) if is_decimal(f) else f for f in schema.fields])
+
+
+def parse_decimal(text: Column | str, kind: T.DataType = T.DoubleType()) -> Column:
+    """A CSV field as a decimal number; null for spellings such as ``1.5d`` or ``0x1p3``, which Spark's parser takes."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+
+
 def parse_csv_line(line: Column | str, schema: T.StructType) -> Column:
     """Struct of ``schema`` parsed by position from one CSV line."""
-    return F.from_csv(strip_line_end(line), schema.simpleString(), CSV_OPTIONS)
+    parsed = F.from_csv(strip_line_end(line), decimals_as_text(schema).simpleString(), CSV_OPTIONS)
+    if not any(map(is_decimal, schema.fields)):
+        return parsed
+    # As the item of an array, the line is parsed once for all its fields instead of once for each.
+    return F.transform(F.array(parsed), lambda row: F.struct(*(
+        (parse_decimal(row[f.name], f.dataType) if is_decimal(f) else row[f.name]).alias(f.name) for f in schema.fields)))[0]
 
 
 def split_csv_fields(line: Column | str, n: int) -> Column:

@@ -13,16 +13,12 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripmart import schema as S
 from tripmart.functions.parsing import csv_field_count, parse_csv_line, split_csv_fields
 from tripmart.functions.timefns import month_label
 from tripmart.operators.rules import Rule, cleaning_rules, first_failure
 
-# Numbers as deliveries write them: digits with an optional point and exponent, NaN or Inf.
-_DECIMAL = r"\A([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Inf)\z"
-
 KEPT = "kept"
 
 
@@ -154,8 +150,7 @@ def malformed_csv_lines(lines: DataFrame, schema=S.RAW_SCHEMA, line_col: str = "
     """Data lines that do not fit the layout: wrong field count or a bad value.
 
     A field is a bad value when it is not empty but the CSV parser cannot read it
-    as its column's type, so that it would load as null. For doubles the parser also
-    takes spellings such as ``1.5d`` or ``0x1p3``, which are no numbers in a delivery.
+    as its column's type, so that it loads as null.
     """
     n = len(schema.fields)
     body = lines.where((F.col(line_no) > 1) & (F.regexp_replace(line_col, "\r$", "") != ""))
@@ -164,10 +159,7 @@ def malformed_csv_lines(lines: DataFrame, schema=S.RAW_SCHEMA, line_col: str = "
         bad = F.lit(False)
         for i, f in enumerate(schema.fields):
             t = parsed["texts"][f"c{i}"]
-            unread = parsed["typed"][f.name].isNull()
-            if isinstance(f.dataType, T.DoubleType):
-                unread = unread | ~t.rlike(_DECIMAL)
-            bad = bad | (t.isNotNull() & (t != "") & unread)
+            bad = bad | (t.isNotNull() & (t != "") & parsed["typed"][f.name].isNull())
         return bad
 
     # As the item of an array, a line is parsed once for all its fields instead of once for each.

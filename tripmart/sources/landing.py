@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schema as S
-from tripmart.functions.parsing import CSV_OPTIONS
+from tripmart.functions.parsing import CSV_OPTIONS, decimals_as_text, is_decimal, parse_decimal
 from tripmart.operators.conform import conform
 
 DATA_FILE = r"^[^._/][^/]*\.(parquet|csv)$"
@@ -148,15 +148,15 @@ def read_landing_csv_files(spark: SparkSession, paths: list[str] | str, schema:
     ``enforce_schema=False`` Spark matches header names instead of positions.
     """
     reader = (
-        spark.read.schema(schema)
+        spark.read.schema(decimals_as_text(schema))
         .options(**CSV_OPTIONS)
         .option("header", True)
         .option("enforceSchema", enforce_schema)
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(paths)
-    return df.withColumn(source_col, source_path(root, uri))
+    df = reader.csv(paths).withColumn(source_col, source_path(root, uri))
+    return df.withColumns({f.name: parse_decimal(f.name, f.dataType) for f in schema.fields if is_decimal(f)})
 
 
 def read_landing_csv(spark: SparkSession, root: str, month: str, schema: T.StructType = S.RAW_SCHEMA,

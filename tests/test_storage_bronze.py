@@ -216,3 +216,19 @@ def test_logical_path_spellings(spark):
     for root in ["/mnt/land", "/mnt/land/", "file:///mnt/land", "file:/mnt/land"]:
         got = [r.x for r in df.select(landing.logical_path(F.col("p"), root, "file:/data/landing/trips").alias("x")).collect()]
         assert got == ["file:/data/landing/trips/ingest_month=2024-01/a.parquet", "s3a://other/b.parquet"], root
+
+
+def test_conflicting_schemas_are_found_without_opening_files_one_by_one(spark, tmp_path):
+    for month, kind in (("2023-12", "long"), ("2024-01", "int")):
+        rows = spark.range(16).select(F.col("id").cast(kind).alias("VendorID"), F.col("id").alias("n"))
+        rows.repartitionByRange(16, "n").drop("n").write.parquet(str(tmp_path / month))
+    files = [str(p) for p in sorted(tmp_path.glob("*/part-*.parquet"))]
+    spark.sparkContext.setJobGroup("schemas", "schemas")
+    try:
+        found = landing.read_conformed_files(spark, files[::2] + files[1::2])
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("schemas"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r["VendorID"] for r in found.collect()) == sorted([*range(16)] * 2)
+    assert found.schema["VendorID"].dataType.simpleString() == "int"
+    assert jobs < len(files) / 2

@@ -11,6 +11,8 @@ landing area is mounted somewhere other than where the load log recorded it,
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,27 +112,37 @@ def read_landing_conformed(spark: SparkSession, root: str, month: str, target: T
     Files whose schemas merge (same types, columns possibly missing) are read
     as one relation; Spark merges their footers in one parallel job. When the
     types conflict, as between an older delivery with long ids and a newer one,
-    the files of each schema are read as one relation and conformed before the union.
+    files that do merge are read as one relation and conformed before the union.
     Returns None when the month has no Parquet data file.
     """
     return read_conformed_files(spark, data_files(spark, month_dir(root, month), "parquet"), target, root, uri, source_col)
 
 
+def _mergeable(spark: SparkSession, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Runs of ``files`` whose schemas merge, each with its merged schema.
+
+    Spark reads the footers of a run in one parallel job. A run with a conflict is halved: neighbours mostly
+    come from the same delivery, so few runs are tried however many files there are.
+    """
+    try:
+        return [(spark.read.option("mergeSchema", True).parquet(*files).schema, files)]
+    except Exception as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+    half = len(files) // 2
+    return _mergeable(spark, files[:half]) + _mergeable(spark, files[half:])
+
+
 def read_conformed_files(spark: SparkSession, files: list[str], target: T.StructType = S.RAW_SCHEMA,
                          root: str | None = None, uri: str | None = None,
                          source_col: str = S.SOURCE_FILE) -> DataFrame | None:
     """The given Parquet files as :func:`read_landing_conformed` reads a month's; None without files."""
     if not files:
         return None
-    try:
-        parts = [spark.read.option("mergeSchema", True).parquet(*files)]
-    except Exception as e:
-        if "CANNOT_MERGE_SCHEMAS" not in str(e):
-            raise
-        alike: dict[str, list[str]] = {}
-        for f in files:
-            alike.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-        parts = [spark.read.parquet(*same) for same in alike.values()]
+    alike: dict[str, list[str]] = {}
+    for schema, same in _mergeable(spark, sorted(files)):
+        alike.setdefault(schema.json(), []).extend(same)
+    parts = [spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*same) for schema, same in alike.items()]
     out = None
     for df in parts:
         df = conform(df.withColumn(source_col, source_path(root, uri)), target, keep=[source_col])

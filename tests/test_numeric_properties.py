@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tests.compare import plan_text
 from tripmart.functions.numeric import exact_mean, exact_sum
 
 # Values with at most three decimals, as money and rates carry, positive and negative.
@@ -33,3 +34,11 @@ def test_exact_aggregates_match_decimal_arithmetic(spark, rows):
             total = sum(vals, Decimal(0))
             assert got[k][0] == _round(total, 2)
             assert got[k][1] == _round(total / len(vals), 3)
+
+
+def test_exact_aggregates_make_no_decimal_per_row(spark):
+    df = spark.createDataFrame([(1, 0.1234565), (1, -0.1234565), (1, 0.0000004), (2, -2.675)], "k int, x double")
+    found = df.groupBy("k").agg(exact_sum("x", 6).alias("s"), exact_mean("x", 2).alias("m"))
+    assert {r.k: (r.s, r.m) for r in found.collect()} == {1: (0.000001, 0.0), 2: (-2.675, -2.68)}
+    partial = [line for line in plan_text(found).splitlines() if "partial_sum(" in line]
+    assert partial and not any("round(" in line for line in partial)

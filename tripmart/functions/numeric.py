@@ -54,10 +54,11 @@ def _exact_total(x: Column) -> tuple[Column, Column]:
     Each value is split into its integer part and its fraction in millionths;
     both are summed as longs, which is exact and stays on Spark's fast
     fixed-width aggregation path. Only the per-group result becomes a decimal.
+    Millionths are rounded by ``floor``, because ``round`` makes a decimal of every value.
     """
     finite = F.when(~_non_finite(x) & (F.abs(x) < _LARGE), x)
     whole = F.floor(finite)
-    frac = F.round((finite - whole) * F.lit(float(_UNITS))).cast("long")
+    frac = F.floor((finite - whole) * F.lit(float(_UNITS)) + F.lit(0.5))
     total = F.sum(whole).cast("decimal(38,0)") + (
         F.sum(frac).cast(f"decimal(38,{ACCUMULATOR_SCALE})") / F.lit(_UNITS)
     ).cast(f"decimal(38,{ACCUMULATOR_SCALE})")

@@ -42,3 +42,15 @@ def test_exact_aggregates_make_no_decimal_per_row(spark):
     assert {r.k: (r.s, r.m) for r in found.collect()} == {1: (0.000001, 0.0), 2: (-2.675, -2.68)}
     partial = [line for line in plan_text(found).splitlines() if "partial_sum(" in line]
     assert partial and not any("round(" in line for line in partial)
+
+
+def test_exact_aggregates_keep_few_sums_and_special_values(spark):
+    inf = float("inf")
+    groups = {1: [inf, 3.0], 2: [inf], 3: [-inf, 1e12], 4: [1e9, 0.25, None], 5: [1e300, 1.0], 6: [inf, -inf], 7: [float("nan"), inf, 1e9]}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k int, x double")
+    found = df.groupBy("k").agg(exact_sum("x", 2).alias("s"), exact_mean("x", 3).alias("m"))
+    got = {r.k: (r.s, r.m) for r in found.collect()}
+    assert all(v != v for k in (6, 7) for v in got.pop(k))
+    assert got == {1: (inf, inf), 2: (inf, inf), 3: (-inf, -inf), 4: (1000000000.25, 500000000.125), 5: (1e300, 5e299)}
+    partial = [line for line in plan_text(found).splitlines() if "partial_sum(" in line]
+    assert partial and all(line.count("partial_sum(") <= 3 for line in partial)

@@ -34,35 +34,30 @@ def _as_double(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-def _non_finite(x: Column) -> Column:
-    return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+def _is_small(x: Column) -> Column:
+    return F.abs(x) < _LARGE
 
 
-def _special_sum(x: Column) -> Column:
-    """Sum of the non-finite inputs only: NaN, +/-inf, or null when there are none."""
-    return F.sum(F.when(_non_finite(x), x))
+def _other_sum(x: Column) -> Column:
+    """Sum of NaN, infinities and values too large for long sums; null when there are none."""
+    return F.sum(F.when(~_is_small(x), x))
 
 
-def _large_sum(x: Column) -> Column:
-    """Sum of the finite values too large for long sums; null when there are none."""
-    return F.sum(F.when(~_non_finite(x) & (F.abs(x) >= _LARGE), x))
-
-
-def _exact_total(x: Column) -> tuple[Column, Column]:
-    """(exact sum as decimal, count) of the finite values of ``x`` below ``_LARGE``.
+def _exact_total(x: Column) -> Column:
+    """Exact sum, as a decimal, of the values of ``x`` below ``_LARGE``.
 
     Each value is split into its integer part and its fraction in millionths;
     both are summed as longs, which is exact and stays on Spark's fast
     fixed-width aggregation path. Only the per-group result becomes a decimal.
     Millionths are rounded by ``floor``, because ``round`` makes a decimal of every value.
     """
-    finite = F.when(~_non_finite(x) & (F.abs(x) < _LARGE), x)
-    whole = F.floor(finite)
-    frac = F.floor((finite - whole) * F.lit(float(_UNITS)) + F.lit(0.5))
+    small = F.when(_is_small(x), x)
+    whole = F.floor(small)
+    frac = F.floor((small - whole) * F.lit(float(_UNITS)) + F.lit(0.5))
     total = F.sum(whole).cast("decimal(38,0)") + (
         F.sum(frac).cast(f"decimal(38,{ACCUMULATOR_SCALE})") / F.lit(_UNITS)
     ).cast(f"decimal(38,{ACCUMULATOR_SCALE})")
-    return total.cast(f"decimal(38,{ACCUMULATOR_SCALE})"), F.count(finite)
+    return total.cast(f"decimal(38,{ACCUMULATOR_SCALE})")
 
 
 def exact_sum(c: Column | str, places: int) -> Column:
@@ -71,12 +66,9 @@ def exact_sum(c: Column | str, places: int) -> Column:
     An all-null group gives null.
     """
     x = _as_double(c)
-    total, _ = _exact_total(x)
-    exact = F.round(total, places).cast("double")
-    large = _large_sum(x)
-    exact = F.when(large.isNull(), exact).otherwise(F.round(large + F.coalesce(total.cast("double"), F.lit(0.0)), places))
-    special = _special_sum(x)
-    return F.when(special.isNotNull(), special).otherwise(exact)
+    total, other = _exact_total(x), _other_sum(x)
+    return F.when(other.isNull(), F.round(total, places).cast("double")).otherwise(
+        F.round(other + F.coalesce(total.cast("double"), F.lit(0.0)), places))
 
 
 def exact_mean(c: Column | str, places: int) -> Column:
@@ -87,18 +79,15 @@ def exact_mean(c: Column | str, places: int) -> Column:
     rounding can push a value across a tie.
     """
     x = _as_double(c)
-    s, n = _exact_total(x)
+    s, n, other = _exact_total(x), F.count(x), _other_sum(x)
     unit = 10**places
     num = F.abs(s) * F.lit(2 * unit) + n
     den = n * F.lit(2)
     q = (num - num % den) / den
     magnitude = q.cast("double") / F.lit(float(unit))
     exact = F.when(n > 0, F.when(s < 0, -magnitude).otherwise(magnitude))
-    large, count = _large_sum(x), F.count(F.when(~_non_finite(x), x))
-    exact = F.when(large.isNull(), exact).otherwise(
-        F.round((large + F.coalesce(s.cast("double"), F.lit(0.0))) / count, places))
-    special = _special_sum(x)
-    return F.when(special.isNotNull(), special).otherwise(exact)
+    return F.when(other.isNull(), exact).otherwise(
+        F.round((other + F.coalesce(s.cast("double"), F.lit(0.0))) / n, places))
 
 
 def percentiles(
